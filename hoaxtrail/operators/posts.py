@@ -52,9 +52,18 @@ def tag_topic(feed: DataFrame, topic: int) -> DataFrame:
 
 def set_topic(json_text, topic: int):
     """JSON text of an object with field ``topic`` set to the given number."""
-    as_map = F.parse_json(json_text).cast("map<string,variant>")
+    return set_topic_column(json_text, F.lit(int(topic)).cast("long"))
+
+
+def set_topic_column(json_text, topic):
+    """JSON text of an object with field ``topic`` set to a numeric column.
+
+    The object is read as ``map<string, variant>``, so every other field
+    keeps its value and type whatever it holds.
+    """
+    as_map = F.try_parse_json(json_text).cast("map<string,variant>")
     without = F.map_filter(as_map, lambda k, v: k != F.lit("topic"))
-    tagged = F.map_concat(without, F.create_map(F.lit("topic"), F.lit(int(topic)).cast("variant")))
+    tagged = F.map_concat(without, F.create_map(F.lit("topic"), topic.cast("variant")))
     return F.to_json(tagged)
 
 
