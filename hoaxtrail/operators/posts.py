@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoaxtrail.functions.schema import POST_COLUMNS
-from hoaxtrail.sources.feed import DELIVERY_ORDER, feed_records, normalize_valid, with_decoded, with_validation
+from hoaxtrail.sources.feed import delivery_order, feed_records, normalize_valid, with_decoded, with_validation
 
 
 def normalize_posts(feed: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def latest_by(rows: DataFrame, key: list[str]) -> DataFrame:
     before the shuffle: each map task sends at most one row per key. Copies of
     one record tie exactly and are identical, so they need no separate pass.
     """
-    w = Window.partitionBy(*key).orderBy(*DELIVERY_ORDER)
+    w = Window.partitionBy(*key).orderBy(*delivery_order())
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 

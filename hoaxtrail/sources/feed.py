@@ -16,8 +16,11 @@ from hoaxtrail.functions import post_fields as pf
 from hoaxtrail.functions.schema import POST_SCHEMA_DDL
 
 RECORD_KEY = ["feed_partition", "msg_offset"]
-# Later deliveries win: newest broker time, then highest offset, then partition.
-DELIVERY_ORDER = [F.col("received_at").desc(), F.col("msg_offset").desc(), F.col("feed_partition").desc()]
+
+
+def delivery_order() -> list[Column]:
+    """Later deliveries first: newest broker time, then highest offset, then partition."""
+    return [F.col("received_at").desc(), F.col("msg_offset").desc(), F.col("feed_partition").desc()]
 
 BYTE_ORDER_MARK = "﻿"
 
