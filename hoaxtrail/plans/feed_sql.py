@@ -80,7 +80,9 @@ normalized AS (
     CASE WHEN json_type(v.t, '$.entities.urls') IS NOT NULL AND json_type(v.t, '$.entities.urls') <> 'NULL'
          THEN CAST(json_extract(v.t, '$.entities.urls') AS VARCHAR) END AS url_list,
     v.user_id_ AS user_id,
-    try_strptime(substr(v.created_at, 5), '%b %d %H:%M:%S %z %Y') AS created_utc
+    try_strptime(substr(v.created_at, 5), '%b %d %H:%M:%S %z %Y') AS created_utc,
+    json_extract_string(v.t, '$.user.screen_name') AS screen_name,
+    v.t AS value_text
   FROM feed_valid v LEFT JOIN us_states s ON s.region = json_extract_string(v.loc, '$.region')
 )"""
 
@@ -94,6 +96,19 @@ p AS (
 )"""
 
 
+# The collected posts one per tweet id: latest delivery over all topics.
+BY_TWEET = NORMALIZED + """,
+pt AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id
+                                 ORDER BY received_at DESC, msg_offset DESC, feed_partition DESC) AS rn
+    FROM normalized) WHERE rn = 1
+)"""
+
+POST_TABLE_COLUMNS = """tweet_id, body, country_code, geo_coordinates, hashtags, location, original_status_url,
+              posted_time, retweet_count, status_url, topic, type, url_list, user_id"""
+
+
 def with_ctes(ctes: str, select: str) -> str:
     return "WITH " + ctes.strip() + "\n" + select
 
@@ -357,3 +372,23 @@ CLAIM_FIRST_POSTS = with_ctes(
          SELECT *, min(created_utc) OVER (PARTITION BY topic) AS first_utc FROM p WHERE created_utc IS NOT NULL)
        WHERE created_utc = first_utc""",
 )
+
+INGEST_POST_STREAM = with_ctes(NORMALIZED, f"SELECT {POST_TABLE_COLUMNS} FROM normalized")
+
+STREAM_LATEST_POSTS = with_ctes(COLLECTED, f"SELECT {POST_TABLE_COLUMNS} FROM p")
+
+STREAM_SPREAD_COUNTS = SPREAD_BY_STATE_DAY
+
+STREAM_HOURLY_TOPIC_COUNTS = with_ctes(
+    COLLECTED,
+    """SELECT topic, date_trunc('hour', created_utc) AS window_start, count(*)::BIGINT AS n_posts,
+              count(DISTINCT user_id)::BIGINT AS n_users
+       FROM p WHERE created_utc IS NOT NULL GROUP BY ALL""",
+)
+
+STREAM_ARRIVAL_COUNTS = with_ctes(
+    FEED_CHECKED,
+    """SELECT date_trunc('hour', received_at) AS window_start,
+              CASE WHEN reject_reason IS NULL THEN topic_ END AS topic, count(*)::BIGINT AS n_records
+       FROM feed_checked GROUP BY ALL""",
+)

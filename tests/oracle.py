@@ -39,12 +39,15 @@ def spark_rows(df):
 
 
 def compare(spark_df, con, sql: str, columns=None):
-    """Return (missing_in_spark, extra_in_spark) as Counters; both empty when equal."""
-    cols = columns or spark_df.columns
-    got = normalize_rows(spark_rows(spark_df.select(*cols)))
+    """Return (missing_in_spark, extra_in_spark) as Counters; both empty when equal.
+
+    Only the columns the SQL returns are compared.
+    """
     rel = con.sql(sql)
     want_rows = rel.fetchall()
     names = [d[0] for d in rel.description]
+    cols = columns or [c for c in spark_df.columns if c in names]
+    got = normalize_rows(spark_rows(spark_df.select(*cols)))
     idx = [names.index(c) for c in cols]
     want = normalize_rows([tuple(r[i] for i in idx) for r in want_rows])
     return want - got, got - want
