@@ -92,14 +92,16 @@ def account_edges(posts: DataFrame) -> DataFrame:
     )
 
 
-def influence_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 300, check_every: int = 10) -> DataFrame:
+def influence_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_iter: int = 400, check_every: int = 10) -> DataFrame:
     """Stationary rank of a random walk over weighted edges (PageRank).
 
     score(v) = (1-d)/N + d * (sum_u score(u) w(u,v)/W(u) + sum_{u dangling} score(u)/N),
-    over the N nodes that have an edge. The dangling mass is a one-row
-    aggregate joined back each round, so a round needs no driver action;
-    every ``check_every`` rounds the scores are checkpointed and the L1
-    change is measured.
+    over the N nodes that have an edge. With uniform teleport and uniform
+    spreading of dangling mass, that vector is proportional to the solution
+    of y = (1-d)/N + d * M y, where M has no dangling term. So each round is
+    one join and one aggregate with no global scalar, and the result is y
+    scaled to sum to 1. Every ``check_every`` rounds the vector is
+    checkpointed and its change measured.
     """
     edges = edges.checkpoint()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct().checkpoint()
@@ -108,36 +110,29 @@ def influence_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         return nodes.select(F.col("node").alias("user_id"), F.lit(0.0).alias("score"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_out"))
     trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
-    dangling = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").checkpoint()
+    base = (1 - damping) / n
 
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("r"))
-
-    def step(r: DataFrame) -> DataFrame:
-        contrib = trans.join(r.select(F.col("node").alias("src"), "r"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("r") * F.col("p")).alias("c")
+    def step(y: DataFrame) -> DataFrame:
+        contrib = trans.join(y.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("y") * F.col("p")).alias("c")
         )
-        # The walk's mass on dangling nodes, as a scalar subquery.
-        dmass = dangling.join(r, "node").agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
         return nodes.join(contrib, "node", "left").select(
-            "node",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dmass / F.lit(n))).alias("r"),
+            "node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("y")
         )
 
+    y = nodes.select("node", F.lit(1.0 / n).alias("y"))
     done = 0
     while done < max_iter:
         for _ in range(check_every - 1):
-            ranks = step(ranks)
-        prev = ranks.checkpoint()
-        ranks = step(prev).checkpoint()
+            y = step(y)
+        prev = y.checkpoint()
+        y = step(prev).checkpoint()
         done += check_every
-        delta = (
-            ranks.join(prev.withColumnRenamed("r", "r0"), "node")
-            .agg(F.sum(F.abs(F.col("r") - F.col("r0"))).alias("d"))
-            .first()["d"]
-        )
+        delta = y.join(prev.withColumnRenamed("y", "y0"), "node").agg(F.sum(F.abs(F.col("y") - F.col("y0")))).first()[0]
         if delta is None or delta < tol:
             break
-    return ranks.select(F.col("node").alias("user_id"), F.col("r").alias("score"))
+    total = y.agg(F.sum("y")).first()[0]
+    return y.select(F.col("node").alias("user_id"), (F.col("y") / F.lit(total)).alias("score"))
 
 
 def communities(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:

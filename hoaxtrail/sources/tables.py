@@ -20,15 +20,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None):
-    """A table as a streaming source: every file ``<name>.parquet`` under the folder.
+    """A table as a streaming source: the files ``<name>*.parquet`` in the folder.
 
-    New files landing under the same name pattern are picked up by later
-    micro-batches.
+    Files landing later beside the first (``<name>-<part>.parquet``) are
+    picked up by later micro-batches, each exactly once.
     """
     schema = read_table(spark, tables_dir, name).schema
     reader = (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", f"{name}*.parquet")
         .option("recursiveFileLookup", "false")
     )
     if max_files_per_trigger:
