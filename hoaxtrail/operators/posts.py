@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoaxtrail.functions.schema import POST_COLUMNS
-from hoaxtrail.sources.feed import delivery_order, feed_records, normalize_valid, with_decoded, with_validation
+from hoaxtrail.sources.feed import (
+    delivery_order,
+    feed_records,
+    normalize_valid,
+    normalized_records,
+    with_decoded,
+    with_validation,
+)
 
 
 def normalize_posts(feed: DataFrame) -> DataFrame:
     """One row per valid record, keyed by partition and offset, with the 14 columns."""
-    return normalize_valid(feed_records(feed)).drop("received_at")
+    return normalize_valid(feed).drop("received_at")
 
 
 def latest_by(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -23,6 +30,18 @@ def latest_by(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def latest_valid_by(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Like :func:`latest_by` over rows carrying ``valid``: the latest *valid* row per key.
+
+    Valid rows sort first within a key, and the validity filter is applied
+    above the window, where the optimizer cannot move it down next to the
+    JSON parse.
+    """
+    w = Window.partitionBy(*key).orderBy(F.col("valid").desc(), *delivery_order())
+    ranked = rows.withColumn("_rn", F.row_number().over(w))
+    return ranked.filter((F.col("_rn") == 1) & F.col("valid")).drop("_rn", "valid")
+
+
 def collected_posts(feed: DataFrame, key: tuple[str, ...] = ("topic", "tweet_id"), extra: list[str] | None = None) -> DataFrame:
     """The collected posts: valid records, normalized, latest delivery per key.
 
@@ -31,7 +50,7 @@ def collected_posts(feed: DataFrame, key: tuple[str, ...] = ("topic", "tweet_id"
     keyed by tweet id would hold it. Columns: the 14 post-table columns,
     ``received_at``, ``msg_offset``, ``feed_partition`` and ``extra``.
     """
-    return latest_by(normalize_valid(feed, extra=extra), list(key))
+    return latest_valid_by(normalized_records(feed, extra=extra), list(key))
 
 
 def latest_posts(feed: DataFrame) -> DataFrame:
@@ -69,12 +88,12 @@ def set_topic_column(json_text, topic):
 
 def duplicate_deliveries(feed: DataFrame) -> DataFrame:
     """Posts delivered in more than one record: record, topic and payload counts and times."""
-    records = with_validation(with_decoded(feed_records(feed))).filter("valid")
+    records = normalize_valid(feed, extra=["value"])
     return (
-        records.groupBy(F.col("post.id_str").alias("tweet_id"))
+        records.groupBy("tweet_id")
         .agg(
             F.count(F.lit(1)).alias("n_records"),
-            F.count_distinct(F.col("post.topic")).alias("n_topics"),
+            F.count_distinct("topic").alias("n_topics"),
             F.count_distinct(F.col("value")).alias("n_values"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
@@ -85,7 +104,7 @@ def duplicate_deliveries(feed: DataFrame) -> DataFrame:
 
 def feed_quality_report(feed: DataFrame) -> DataFrame:
     """Records per validation outcome and their share of all records."""
-    checked = with_validation(with_decoded(feed_records(feed)))
+    checked = normalized_records(feed, extra=["reject_reason"]).dropDuplicates(["feed_partition", "msg_offset"])
     outcome = F.coalesce(F.col("reject_reason"), F.lit("valid")).alias("outcome")
     counts = checked.groupBy(outcome).agg(F.count(F.lit(1)).alias("n_records"))
     return counts.withColumn("share", F.col("n_records") / F.sum("n_records").over(Window.partitionBy()))

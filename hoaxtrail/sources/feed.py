@@ -111,20 +111,18 @@ def validate_posts(records: DataFrame) -> DataFrame:
     return with_validation(with_decoded(records)).select("feed_partition", "msg_offset", "valid", "reject_reason")
 
 
-def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid records with their decoded post, rejected records with the reason)."""
-    checked = with_validation(with_decoded(records))
-    return checked.filter("valid"), checked.filter("NOT valid")
-
-
-def normalize_valid(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Flatten the valid records to the fourteen post-table columns.
-
-    The record key and delivery-order columns are kept in front; ``extra``
-    names more columns to keep: any of ``received_at``, ``value``,
-    ``value_text``, ``created_utc``, ``posted_hour``, ``screen_name``.
+def normalized_records(feed: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Every input row with ``valid`` and the fourteen post-table columns.
+
+    Invalid rows are kept (their columns are mostly null) so that callers
+    filter on ``valid`` *above* their shuffle. A filter placed right over
+    the decoding would be pushed below it by the optimizer, with the JSON
+    parse copied into the filter condition, so each record would be parsed
+    twice. The record key and delivery-order columns come first; ``extra``
+    names more columns to keep: any of ``value``, ``value_text``,
+    ``reject_reason``, ``created_utc``, ``posted_hour``, ``screen_name``.
     """
-    valid, _ = split_valid(records)
+    checked = with_validation(with_decoded(feed))
     post = F.col("post")
     derived = {
         "created_utc": pf.created_utc(post).alias("created_utc"),
@@ -132,6 +130,16 @@ def normalize_valid(records: DataFrame, extra: list[str] | None = None) -> DataF
         "screen_name": pf.screen_name(post).alias("screen_name"),
     }
     keep = [derived.get(c, F.col(c)) for c in (extra or [])]
-    return valid.select(
-        "feed_partition", "msg_offset", "received_at", *pf.post_table_columns(post), *keep
+    return checked.select(
+        "feed_partition", "msg_offset", "received_at", "valid", *pf.post_table_columns(post), *keep
     )
+
+
+def normalize_valid(feed: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One row per valid record (copies collapsed), with the fourteen columns.
+
+    The JSON is parsed once, before the shuffle that collapses copies; the
+    validity filter sits above that shuffle.
+    """
+    rows = normalized_records(feed, extra).dropDuplicates(RECORD_KEY)
+    return rows.filter(F.col("valid")).drop("valid")
