@@ -92,16 +92,16 @@ def account_edges(posts: DataFrame) -> DataFrame:
     )
 
 
-def influence_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_iter: int = 400, check_every: int = 10) -> DataFrame:
+def influence_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 400, check_every: int = 10) -> DataFrame:
     """Stationary rank of a random walk over weighted edges (PageRank).
 
     score(v) = (1-d)/N + d * (sum_u score(u) w(u,v)/W(u) + sum_{u dangling} score(u)/N),
     over the N nodes that have an edge. With uniform teleport and uniform
     spreading of dangling mass, that vector is proportional to the solution
-    of y = (1-d)/N + d * M y, where M has no dangling term. So each round is
-    one join and one aggregate with no global scalar, and the result is y
-    scaled to sum to 1. Every ``check_every`` rounds the vector is
-    checkpointed and its change measured.
+    of y = (1-d)/N + d * M y, where M has no dangling term. So a round is one
+    join and one aggregate, with no global scalar, and the result is y
+    scaled to sum to 1. Every ``check_every`` rounds y is checkpointed and
+    the rounds stop once it moved less than ``tol`` (L1) since the last cut.
     """
     edges = edges.checkpoint()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct().checkpoint()
@@ -110,23 +110,24 @@ def influence_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
         return nodes.select(F.col("node").alias("user_id"), F.lit(0.0).alias("score"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("w_out"))
     trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
+    zero_in = nodes.select("node", F.lit(0.0).alias("c"))
     base = (1 - damping) / n
 
     def step(y: DataFrame) -> DataFrame:
-        contrib = trans.join(y.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("y") * F.col("p")).alias("c")
+        moved = trans.join(y.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), (F.col("y") * F.col("p")).alias("c")
         )
-        return nodes.join(contrib, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("y")
+        return moved.unionByName(zero_in).groupBy("node").agg(
+            (F.lit(base) + F.lit(damping) * F.sum("c")).alias("y")
         )
 
-    y = nodes.select("node", F.lit(1.0 / n).alias("y"))
+    y = nodes.select("node", F.lit(1.0 / n).alias("y")).checkpoint()
     done = 0
     while done < max_iter:
-        for _ in range(check_every - 1):
+        prev = y
+        for _ in range(check_every):
             y = step(y)
-        prev = y.checkpoint()
-        y = step(prev).checkpoint()
+        y = y.checkpoint()
         done += check_every
         delta = y.join(prev.withColumnRenamed("y", "y0"), "node").agg(F.sum(F.abs(F.col("y") - F.col("y0")))).first()[0]
         if delta is None or delta < tol:

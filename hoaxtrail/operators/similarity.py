@@ -3,8 +3,9 @@
 A post's shingles are its runs of three consecutive words (a shorter text is
 one shingle). Posts with identical shingle sets are grouped first, so a
 campaign of a thousand identical copies is one signature. Signatures get
-``bands * rows`` MinHash values (native ``xxhash64`` per shingle and seed),
-and two signatures become a candidate when all values of one band agree.
+``bands * rows`` MinHash values (the minimum over shingles of a seeded
+``xxhash64``), and two signatures become a candidate when all values of one
+band agree.
 Candidates are checked with the exact Jaccard similarity, and only pairs at
 or above the threshold are reported. The probability that a pair with
 similarity ``s`` becomes a candidate is ``1 - (1 - s**rows) ** bands``:
@@ -21,18 +22,30 @@ ROWS_PER_BAND = 5
 THRESHOLD = 0.8
 
 
-def shingles(text: Column, size: int = 3) -> Column:
-    """Distinct runs of ``size`` consecutive words; a shorter text is one shingle."""
-    w = words(text)
-    n = F.size(w)
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(n - (size - 1), F.lit(1))), lambda i: F.array_join(F.slice(w, i, size), " "))
-    return F.array_sort(F.array_distinct(F.when(n < size, F.array(F.array_join(w, " "))).otherwise(runs)))
+def shingles(word_list: Column, size: int = 3) -> Column:
+    """Distinct runs of ``size`` consecutive words; a shorter text is one shingle.
 
-
-def minhash(sh: Column, n_hashes: int) -> Column:
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(n_hashes)), lambda i: F.array_min(F.transform(sh, lambda s: F.xxhash64(i, s)))
+    Takes a column of words (see :func:`hoaxtrail.functions.text.words`),
+    not the text: inside the lambda a text expression would be split again
+    for every run.
+    """
+    n = F.size(word_list)
+    runs = F.transform(
+        F.sequence(F.lit(1), F.greatest(n - (size - 1), F.lit(1))),
+        lambda i: F.array_join(F.slice(word_list, i, size), " "),
     )
+    return F.array_sort(F.array_distinct(F.when(n < size, F.array(F.array_join(word_list, " "))).otherwise(runs)))
+
+
+def minhash_signatures(sets: DataFrame, n_hashes: int) -> DataFrame:
+    """(sig, m0..m{n-1}): per shingle set, the minimum of each seeded hash.
+
+    Shingles are exploded to rows and hashed once; the ``n_hashes`` minima
+    are ordinary aggregates, so the whole step is compiled code with a
+    partial aggregate before the shuffle.
+    """
+    hashed = sets.select("sig", F.explode("sh").alias("s")).select("sig", F.xxhash64("s").alias("h"))
+    return hashed.groupBy("sig").agg(*[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(n_hashes)])
 
 
 def near_duplicates(posts: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
@@ -40,16 +53,25 @@ def near_duplicates(posts: DataFrame, threshold: float = THRESHOLD, bands: int =
 
     ``posts`` has ``tweet_id`` and ``body``, one row per tweet.
     """
-    with_sh = posts.select("tweet_id", shingles(F.col("body")).alias("sh"))
+    with_words = posts.select("tweet_id", words(F.col("body")).alias("w"))
+    with_sh = with_words.select("tweet_id", shingles(F.col("w")).alias("sh"))
     with_sig = with_sh.withColumn("sig", F.xxhash64("sh"))
     groups = with_sig.groupBy("sig").agg(F.first("sh").alias("sh"))
-    hashed = groups.withColumn("mh", minhash(F.col("sh"), bands * rows))
-    band_keys = hashed.select(
+    signatures = minhash_signatures(groups, bands * rows)
+    band_keys = signatures.select(
         "sig",
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("mh", b * rows + 1, rows)))
-        ).alias("band", "bucket"),
-    )
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(b).alias("band"),
+                        F.xxhash64(*[F.col(f"m{b * rows + j}") for j in range(rows)]).alias("bucket"),
+                    )
+                    for b in range(bands)
+                ]
+            )
+        ).alias("k"),
+    ).select("sig", "k.band", "k.bucket")
     a = band_keys.select("band", "bucket", F.col("sig").alias("sig_a"))
     b = band_keys.select("band", "bucket", F.col("sig").alias("sig_b"))
     candidates = a.join(b, ["band", "bucket"]).filter(F.col("sig_a") < F.col("sig_b")).select("sig_a", "sig_b").distinct()
