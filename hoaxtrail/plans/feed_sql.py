@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed and spread jobs.
+"""Expected-result SQL (DuckDB dialect) for the feed and spread jobs.
 
 These statements restate what the jobs compute, straight from the raw
 tables registered as views under their own names. The tests run them in

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the search and store jobs.
+"""Expected-result SQL (DuckDB dialect) for the search and store jobs.
 
 As in :mod:`hoaxtrail.plans.feed_sql`, these restate the jobs' results from
 the raw tables, for the tests to compare against. JSON text columns (a
