@@ -25,7 +25,7 @@ def retweet_links(posts: DataFrame) -> DataFrame:
     )
 
 
-def retweet_roots(posts: DataFrame, checkpoint_every: int = 2) -> DataFrame:
+def retweet_roots(posts: DataFrame) -> DataFrame:
     """Follow each retweet's chain of originals to its root, counting hops.
 
     Pointer jumping: every retweet row keeps a pointer and a hop count; each
@@ -38,7 +38,7 @@ def retweet_roots(posts: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     # state: (topic, tweet_id) -> (ptr, hops) with ptr the id reached so far.
     state = links.select("topic", "tweet_id", F.col("next_id").alias("ptr"), F.lit(1).alias("hops"))
     active_before = None
-    for round_no in range(MAX_ROUNDS):
+    for _ in range(MAX_ROUNDS):
         # A row is active while its pointer is itself a retweet row of the claim.
         joined = state.join(
             state.select("topic", F.col("tweet_id").alias("ptr"), F.col("ptr").alias("jump_ptr"), F.col("hops").alias("jump_hops")),
@@ -52,7 +52,7 @@ def retweet_roots(posts: DataFrame, checkpoint_every: int = 2) -> DataFrame:
             (F.col("hops") + F.coalesce("jump_hops", F.lit(0))).alias("hops"),
             F.col("jump_ptr").isNotNull().alias("moved"),
         )
-        state = state.checkpoint() if round_no % checkpoint_every == checkpoint_every - 1 else state.cache()
+        state = state.checkpoint()
         active = state.filter("moved").count()
         state = state.drop("moved")
         if active == 0 or active == active_before:
@@ -136,7 +136,7 @@ def influence_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     return y.select(F.col("node").alias("user_id"), (F.col("y") / F.lit(total)).alias("score"))
 
 
-def communities(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected graph, each named by its smallest member.
 
     Min-label propagation with shortcutting: each round a node takes the
@@ -145,7 +145,7 @@ def communities(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """
     und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = und.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label")).checkpoint()
-    for round_no in range(MAX_ROUNDS):
+    for _ in range(MAX_ROUNDS):
         from_neighbours = und.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst").groupBy(
             F.col("src").alias("node")
         ).agg(F.min("nl").alias("nl"))
@@ -156,7 +156,7 @@ def communities(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
         jumped = merged.join(merged.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left").select(
             "node", F.least("label", F.coalesce("ll", "label")).alias("label")
         )
-        new_labels = jumped.checkpoint() if round_no % checkpoint_every == 0 else jumped.cache()
+        new_labels = jumped.checkpoint()
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).count()
         labels = new_labels
         if changed == 0:

@@ -131,11 +131,13 @@ def page_status(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_chains(pages: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def page_chains(pages: DataFrame) -> DataFrame:
     """Which stored pages the next-page tokens reach from each search's first page, at which hop.
 
-    Breadth-first, one join per hop; the visited set is checkpointed every
-    few hops to keep the plan short.
+    Breadth-first: each hop joins the newly reached pages with the token
+    links and keeps pages not reached before. Every hop's result is
+    checkpointed, so the plan stays one hop deep and a lost executor costs
+    one hop.
     """
     links = pages.select(
         "search_id", F.col("page_no").alias("from_page"), F.col("b.next").alias("token")
@@ -143,9 +145,12 @@ def page_chains(pages: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     targets = pages.filter(F.col("page_token").isNotNull()).select(
         "search_id", F.col("page_token").alias("token"), "page_no"
     )
-    edges = links.join(targets, ["search_id", "token"]).select("search_id", "from_page", "page_no")
-    visited = pages.filter((F.col("page_no") == 0) & F.col("page_token").isNull()).select(
-        "search_id", "page_no", F.lit(0).alias("hop")
+    edges = links.join(targets, ["search_id", "token"]).select("search_id", "from_page", "page_no").distinct().checkpoint()
+    visited = (
+        pages.filter((F.col("page_no") == 0) & F.col("page_token").isNull())
+        .select("search_id", "page_no", F.lit(0).alias("hop"))
+        .distinct()
+        .checkpoint()
     )
     frontier = visited
     hop = 0
@@ -158,16 +163,11 @@ def page_chains(pages: DataFrame, checkpoint_every: int = 4) -> DataFrame:
             .distinct()
             .join(visited.select("search_id", "page_no"), ["search_id", "page_no"], "left_anti")
             .withColumn("hop", F.lit(hop))
+            .checkpoint()
         )
-        if hop % checkpoint_every == 0:
-            step = step.checkpoint()
-        else:
-            step = step.cache()
         if step.isEmpty():
             break
-        visited = visited.unionByName(step)
-        if hop % checkpoint_every == 0:
-            visited = visited.checkpoint()
+        visited = visited.unionByName(step).checkpoint()
         frontier = step
     return (
         pages.select("search_id", "page_no")
