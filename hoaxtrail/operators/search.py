@@ -217,6 +217,16 @@ def feed_messages_from_search(results: DataFrame, requests: DataFrame, kind: str
     )
 
 
+def merge_feeds(*feeds: DataFrame) -> DataFrame:
+    """One message feed from several, matched by column name; duplicates stay."""
+    if not feeds:
+        raise ValueError("merge_feeds needs at least one feed")
+    merged = feeds[0]
+    for f in feeds[1:]:
+        merged = merged.unionByName(f)
+    return merged
+
+
 def search_coverage(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """Per request: stored pages, error and pending pages, results and results in range."""
     status = page_status(pages)

@@ -9,7 +9,7 @@ band agree.
 Candidates are checked with the exact Jaccard similarity, and only pairs at
 or above the threshold are reported. The probability that a pair with
 similarity ``s`` becomes a candidate is ``1 - (1 - s**rows) ** bands``:
-with 20 bands of 5 rows, above 0.9999 at ``s = 0.9``.
+with 10 bands of 4 rows, 0.99998 at ``s = 0.9`` and 0.995 at ``s = 0.8``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from hoaxtrail.functions.text import words
 
-BANDS = 20
-ROWS_PER_BAND = 5
+BANDS = 10
+ROWS_PER_BAND = 4
 THRESHOLD = 0.8
 
 
@@ -55,8 +55,10 @@ def near_duplicates(posts: DataFrame, threshold: float = THRESHOLD, bands: int =
     """
     with_words = posts.select("tweet_id", words(F.col("body")).alias("w"))
     with_sh = with_words.select("tweet_id", shingles(F.col("w")).alias("sh"))
-    with_sig = with_sh.withColumn("sig", F.xxhash64("sh"))
-    groups = with_sig.groupBy("sig").agg(F.first("sh").alias("sh"))
+    # Written once to the checkpoint folder: every later branch reads it
+    # instead of parsing and shingling the posts again.
+    with_sig = with_sh.withColumn("sig", F.xxhash64("sh")).checkpoint()
+    groups = with_sig.groupBy("sig").agg(F.first("sh").alias("sh"), F.count(F.lit(1)).alias("n"))
     signatures = minhash_signatures(groups, bands * rows)
     band_keys = signatures.select(
         "sig",
@@ -84,7 +86,7 @@ def near_duplicates(posts: DataFrame, threshold: float = THRESHOLD, bands: int =
         .filter(F.col("jaccard") >= threshold)
     )
     # Identical signatures pair with each other at similarity 1.
-    same = with_sig.groupBy("sig").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
+    same = groups.filter("n > 1").select(
         F.col("sig").alias("sig_a"), F.col("sig").alias("sig_b"), F.lit(1.0).alias("jaccard")
     )
     sig_pairs = similar.unionByName(same)

@@ -58,6 +58,14 @@ def spread_by_point(posts: DataFrame) -> DataFrame:
     return posts.filter(F.col("geo_coordinates") != UNKNOWN_POINT).groupBy("topic", "geo_coordinates").agg(*measures())
 
 
+def spread_map(posts: DataFrame, level: str) -> DataFrame:
+    """Measures per claim and place, ``level`` one of country, state or point."""
+    by_level = {"country": spread_by_country, "state": spread_by_state, "point": spread_by_point}
+    if level not in by_level:
+        raise ValueError(f"level must be one of {sorted(by_level)}, got {level!r}")
+    return by_level[level](posts)
+
+
 def spread_by_country_day(posts: DataFrame) -> DataFrame:
     return posts.filter(has_day() & has_country()).groupBy("topic", "posted_time", "country_code").agg(*measures())
 

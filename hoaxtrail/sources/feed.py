@@ -25,11 +25,57 @@ def delivery_order() -> list[Column]:
 BYTE_ORDER_MARK = "﻿"
 
 
+def read_messages(spark, fmt: str = "kafka", options: dict | None = None, schema=None) -> DataFrame:
+    """Subscribe to the post feed as a stream of records.
+
+    ``fmt="kafka"`` takes the usual options (``kafka.bootstrap.servers``,
+    ``subscribe``) and yields its ``value``, ``partition``, ``offset`` and
+    ``timestamp`` as the feed columns. Any file format (``parquet``,
+    ``text``) reads landed records instead; ``text`` gives one JSON message
+    per line as ``value``.
+    """
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    stream = reader.load()
+    if fmt == "kafka":
+        return stream.select(
+            F.col("offset").alias("msg_offset"),
+            F.col("partition").alias("feed_partition"),
+            F.col("timestamp").alias("received_at"),
+            F.col("value"),
+        )
+    if fmt == "text":
+        return stream.select(
+            F.lit(None).cast("long").alias("msg_offset"),
+            F.lit(None).cast("int").alias("feed_partition"),
+            F.current_timestamp().alias("received_at"),
+            F.col("value").cast("binary").alias("value"),
+        )
+    return stream
+
+
 def feed_records(feed: DataFrame) -> DataFrame:
     """One row per record: copies stored under the same partition and offset collapse."""
     return feed.dropDuplicates(RECORD_KEY)
 
 
+def spread_for_parsing(feed: DataFrame) -> DataFrame:
+    """Spread raw records over the cluster's cores before the JSON parse.
+
+    Parsing dominates the cost of every feed job. A large feed scans as many
+    splits as it has row groups, which is plenty; a small feed stored as one
+    row group would be parsed by a single task. Only then are the raw
+    records dealt round-robin to ``defaultParallelism`` partitions first.
+    """
+    if feed.isStreaming:
+        return feed
+    target = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() >= target:
+        return feed
+    return feed.repartition(target)
+
+
 def value_text(value: Column) -> Column:
     """The message bytes as UTF-8 text, invalid bytes replaced by U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
@@ -122,7 +168,7 @@ def normalized_records(feed: DataFrame, extra: list[str] | None = None) -> DataF
     names more columns to keep: any of ``value``, ``value_text``,
     ``reject_reason``, ``created_utc``, ``posted_hour``, ``screen_name``.
     """
-    checked = with_validation(with_decoded(feed))
+    checked = with_validation(with_decoded(spread_for_parsing(feed)))
     post = F.col("post")
     derived = {
         "created_utc": pf.created_utc(post).alias("created_utc"),
