@@ -70,10 +70,13 @@ def spread_for_parsing(feed: DataFrame) -> DataFrame:
     """
     if feed.isStreaming:
         return feed
-    target = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() >= target:
+    try:
+        target = feed.sparkSession.sparkContext.defaultParallelism
+        narrow = feed.rdd.getNumPartitions() < target
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect) keep the scan as it is.
         return feed
-    return feed.repartition(target)
+    return feed.repartition(target) if narrow else feed
 
 
 def value_text(value: Column) -> Column:

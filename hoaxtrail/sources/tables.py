@@ -5,7 +5,6 @@ tables folder. Every reader returns a lazy DataFrame, so Spark prunes
 columns and pushes filters into the scan.
 """
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +43,14 @@ def work_root(spark: SparkSession) -> str:
     a fresh folder under the system temporary folder is used, since local
     mode has a single machine.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: only the configuration is visible.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running hoaxtrail jobs")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current is None:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -64,11 +70,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder for one run of a job under the work root."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path, for code that must touch local files."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def exists_locally(path: str) -> bool:
-    return os.path.exists(local_path(path))
