@@ -71,6 +71,20 @@ def retweet_roots(posts: DataFrame) -> DataFrame:
     )
 
 
+def retweet_depth_profile(roots: DataFrame) -> DataFrame:
+    """Retweets per claim by the depth of their chain, and the roots they lead to.
+
+    Takes the output of :func:`retweet_roots`; rows in a cycle (null depth)
+    are left out. Depth 1 retweets an original directly; deeper ones retweet
+    a retweet.
+    """
+    return (
+        roots.filter(F.col("depth").isNotNull())
+        .groupBy("topic", "depth")
+        .agg(F.count(F.lit(1)).alias("n_retweets"), F.count_distinct("root_id").alias("n_roots"))
+    )
+
+
 def account_edges(posts: DataFrame) -> DataFrame:
     """(src, dst, w): retweets from the retweeting account to the original's author.
 

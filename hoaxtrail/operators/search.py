@@ -198,9 +198,9 @@ def feed_messages_from_search(results: DataFrame, requests: DataFrame, kind: str
     posts from the start date on and take the caller's ``topic``.
     """
     req = request_bounds(requests.filter(F.col("kind") == kind)).filter("bounds_ok")
-    joined = results.join(req.select("search_id", "query", "lo", "hi", F.col("topic").alias("req_topic")), "search_id")
-    instant = created_instant(F.get_json_object("post", "$.created_at"))
-    keep = in_range(instant, F.col("lo"), F.col("hi"))
+    dated = results.withColumn("instant", created_instant(F.get_json_object("post", "$.created_at")))
+    joined = dated.join(req.select("search_id", "query", "lo", "hi", F.col("topic").alias("req_topic")), "search_id")
+    keep = in_range(F.col("instant"), F.col("lo"), F.col("hi"))
     if kind == "author":
         keep = keep & (F.lower(F.get_json_object("post", "$.user.screen_name")) == F.lower(F.col("query")))
         topic_value = F.lit(int(topic))

@@ -303,3 +303,21 @@ def claim_first_posts(posts: DataFrame) -> DataFrame:
         .filter(F.col("_rk") == 1)
         .select("topic", "tweet_id", "user_id", "created_utc")
     )
+
+
+def claim_velocity(posts: DataFrame, hours: int = 48) -> DataFrame:
+    """Posts per hour in the first ``hours`` hours after each claim's first dated post.
+
+    ``hour_offset`` 0 is the hour starting at the claim's earliest instant;
+    hours without posts have no row; ``cum_posts`` is the running total.
+    Needs ``created_utc``. The earliest instant per claim is one row per
+    claim, joined back on the claim.
+    """
+    dated = posts.filter(F.col("created_utc").isNotNull())
+    first = dated.groupBy("topic").agg(F.min("created_utc").alias("first_utc"))
+    hour = F.lit(3_600_000_000)
+    offset = F.floor((F.unix_micros("created_utc") - F.unix_micros("first_utc")) / hour).cast("int")
+    early = dated.join(first, "topic").withColumn("hour_offset", offset).filter(F.col("hour_offset") < hours)
+    hourly = early.groupBy("topic", "hour_offset").agg(F.count(F.lit(1)).alias("n_posts"))
+    running = Window.partitionBy("topic").orderBy("hour_offset").rowsBetween(Window.unboundedPreceding, 0)
+    return hourly.withColumn("cum_posts", F.sum("n_posts").over(running))

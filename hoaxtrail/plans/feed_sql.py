@@ -392,3 +392,15 @@ STREAM_ARRIVAL_COUNTS = with_ctes(
               CASE WHEN reject_reason IS NULL THEN topic_ END AS topic, count(*)::BIGINT AS n_records
        FROM feed_checked GROUP BY ALL""",
 )
+
+CLAIM_VELOCITY = with_ctes(
+    COLLECTED,
+    """SELECT topic, hour_offset, n_posts,
+              sum(n_posts) OVER (PARTITION BY topic ORDER BY hour_offset
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS cum_posts
+       FROM (SELECT topic, hour_offset, count(*)::BIGINT AS n_posts FROM (
+               SELECT topic, CAST(floor((epoch_us(created_utc) - epoch_us(min(created_utc) OVER (PARTITION BY topic)))
+                                        / 3600000000) AS INTEGER) AS hour_offset
+               FROM p WHERE created_utc IS NOT NULL)
+             WHERE hour_offset < 48 GROUP BY topic, hour_offset)""",
+)

@@ -123,3 +123,8 @@ def spread_rollup_place(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def claim_first_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.claim_first_posts(claim_posts(spark, tables_dir, extra=["created_utc"]))
+
+
+def claim_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per hour in each claim's first 48 hours, from its first dated post."""
+    return sp.claim_velocity(claim_posts(spark, tables_dir, extra=["created_utc"]))

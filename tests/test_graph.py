@@ -127,3 +127,24 @@ def test_feed_graph_jobs(spark, sf001):
     ranks = {r["user_id"]: r["score"] for r in analysis_jobs.user_influence_rank(spark, sf001).collect()}
     want = brute_rank(e)
     assert max(abs(ranks[k] - want[k]) for k in want) < 1e-9
+
+
+def test_retweet_depth_profile_matches_walks(spark):
+    rows = [
+        ("1", "a", "post", None),
+        ("1", "b", "retweet", "a"),
+        ("1", "c", "retweet", "b"),
+        ("1", "d", "retweet", "b"),
+        ("1", "e", "retweet", "zz"),
+        ("1", "x", "retweet", "y"),
+        ("1", "y", "retweet", "x"),
+    ]
+    walks = brute_roots(rows)
+    want = {}
+    for (t, _), (root, depth) in walks.items():
+        if depth is not None:
+            n, roots = want.get((t, depth), (0, set()))
+            want[(t, depth)] = (n + 1, roots | {root})
+    want = {k: (n, len(r)) for k, (n, r) in want.items()}
+    got = gr.retweet_depth_profile(gr.retweet_roots(posts_df(spark, rows))).collect()
+    assert {(r["topic"], r["depth"]): (r["n_retweets"], r["n_roots"]) for r in got} == want
