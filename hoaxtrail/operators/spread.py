@@ -257,18 +257,42 @@ def cross_claim_users(posts: DataFrame) -> DataFrame:
     )
 
 
-def topic_user_overlap(posts: DataFrame) -> DataFrame:
-    """Pairs of claims sharing accounts: shared accounts and Jaccard similarity."""
+# An account active in more claims than this has its claim pairs dealt out
+# over several join tasks instead of one.
+TOPICS_PER_TASK = 256
+
+
+def topic_user_overlap(posts: DataFrame, topics_per_task: int = TOPICS_PER_TASK) -> DataFrame:
+    """Pairs of claims sharing accounts: shared accounts and Jaccard similarity.
+
+    Claim pairs are formed per account by a self-join on the account. An
+    account in T claims yields T*(T-1)/2 pairs under one join key, so the
+    pair work for such accounts is salted: one side is spread over
+    ``ceil(T / topics_per_task)`` salts by a hash of the claim, the other is
+    copied to every salt, and each pair is still produced exactly once.
+    """
     pairs = posts.select("topic", "user_id").distinct()
-    sizes = pairs.groupBy("topic").agg(F.count(F.lit(1)).alias("n_users"))
-    a = pairs.select(F.col("user_id"), F.col("topic").alias("topic_a"))
-    b = pairs.select(F.col("user_id"), F.col("topic").alias("topic_b"))
+    degree = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
+    salted = pairs.join(degree, "user_id").withColumn(
+        "n_salts", F.greatest(F.lit(1), F.ceil(F.col("deg") / F.lit(topics_per_task))).cast("int")
+    )
+    a = salted.select(
+        "user_id",
+        F.col("topic").alias("topic_a"),
+        F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"),
+    )
+    b = salted.select(
+        "user_id",
+        F.col("topic").alias("topic_b"),
+        F.pmod(F.xxhash64("topic"), F.col("n_salts")).cast("int").alias("salt"),
+    )
     shared = (
-        a.join(b, "user_id")
+        a.join(b, ["user_id", "salt"])
         .filter(F.col("topic_a") < F.col("topic_b"))
         .groupBy("topic_a", "topic_b")
         .agg(F.count(F.lit(1)).alias("n_shared"))
     )
+    sizes = pairs.groupBy("topic").agg(F.count(F.lit(1)).alias("n_users"))
     sa = sizes.select(F.col("topic").alias("topic_a"), F.col("n_users").alias("n_a"))
     sb = sizes.select(F.col("topic").alias("topic_b"), F.col("n_users").alias("n_b"))
     return (

@@ -103,3 +103,26 @@ def test_topic_classifier_accuracy(spark, sf001):
     assert rows and preds.count() == truth.filter(F.col("tweet_id").endswith("0")).count()
     accuracy = sum(r["predicted_topic"] == r["topic"] for r in rows) / len(rows)
     assert accuracy >= 0.6
+
+
+def test_topic_overlap_salting_gives_the_same_pairs(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = [(f"t{rnd.randrange(30)}", f"u{rnd.randrange(40)}") for _ in range(400)]
+    rows += [(f"t{k}", "hot") for k in range(30)]  # one account in every claim
+    posts = spark.createDataFrame(rows, "topic string, user_id string")
+    plain = {(r[0], r[1]): (r[2], r[3]) for r in sp.topic_user_overlap(posts, topics_per_task=10_000).collect()}
+    salted = {(r[0], r[1]): (r[2], r[3]) for r in sp.topic_user_overlap(posts, topics_per_task=4).collect()}
+    users = {}
+    for t, u in rows:
+        users.setdefault(t, set()).add(u)
+    want = {}
+    for a, b in itertools.combinations(sorted(users), 2):
+        n = len(users[a] & users[b])
+        if n:
+            want[(a, b)] = (n, n / len(users[a] | users[b]))
+    assert plain.keys() == salted.keys() == want.keys()
+    for k in want:
+        assert plain[k][0] == salted[k][0] == want[k][0]
+        assert abs(salted[k][1] - want[k][1]) < 1e-12
