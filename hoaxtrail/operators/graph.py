@@ -28,46 +28,50 @@ def retweet_links(posts: DataFrame) -> DataFrame:
 def retweet_roots(posts: DataFrame) -> DataFrame:
     """Follow each retweet's chain of originals to its root, counting hops.
 
-    Pointer jumping: every retweet row keeps a pointer and a hop count; each
-    round replaces the pointer by the pointer's pointer and adds its hops,
-    so a chain of length L resolves in about log2(L) rounds. A round that
-    leaves the number of unresolved rows unchanged means the rest lead into
-    a cycle; their root and depth are null.
+    Pointer jumping: every retweet row keeps a pointer and a hop count. A
+    row is *done* once its pointer is not itself a retweet row of the claim
+    (the root: a plain post, or a post never collected). Each round moves
+    only the rows not yet done, replacing the pointer by the pointer's
+    pointer and adding its hops, so a chain of length L resolves in about
+    log2(L) rounds, and rows that point straight at a popular original drop
+    out after the first. A round that leaves the number of unresolved rows
+    unchanged means the rest lead into a cycle; their root and depth are
+    null.
     """
     links = retweet_links(posts)
-    # state: (topic, tweet_id) -> (ptr, hops) with ptr the id reached so far.
-    state = links.select("topic", "tweet_id", F.col("next_id").alias("ptr"), F.lit(1).alias("hops"))
+    domain = links.select("topic", F.col("tweet_id").alias("ptr"), F.lit(True).alias("is_retweet_row"))
+    state = (
+        links.select("topic", "tweet_id", F.col("next_id").alias("ptr"), F.lit(1).alias("hops"))
+        .join(domain, ["topic", "ptr"], "left")
+        .select("topic", "tweet_id", "ptr", "hops", F.col("is_retweet_row").isNull().alias("done"))
+        .checkpoint()
+    )
     active_before = None
     for _ in range(MAX_ROUNDS):
-        # A row is active while its pointer is itself a retweet row of the claim.
-        joined = state.join(
-            state.select("topic", F.col("tweet_id").alias("ptr"), F.col("ptr").alias("jump_ptr"), F.col("hops").alias("jump_hops")),
-            ["topic", "ptr"],
-            "left",
-        )
-        state = joined.select(
-            "topic",
-            "tweet_id",
-            F.coalesce("jump_ptr", "ptr").alias("ptr"),
-            (F.col("hops") + F.coalesce("jump_hops", F.lit(0))).alias("hops"),
-            F.col("jump_ptr").isNotNull().alias("moved"),
-        )
-        state = state.checkpoint()
-        active = state.filter("moved").count()
-        state = state.drop("moved")
+        active = state.filter(~F.col("done")).count()
         if active == 0 or active == active_before:
             break
         active_before = active
-    # Rows whose pointer is still a retweet row never reach a root: a cycle.
-    unresolved = state.select("topic", F.col("tweet_id").alias("ptr"), F.lit(True).alias("cyclic"))
-    return (
-        state.join(unresolved, ["topic", "ptr"], "left")
-        .select(
+        lookup = state.select(
+            "topic",
+            F.col("tweet_id").alias("ptr"),
+            F.col("ptr").alias("jump_ptr"),
+            F.col("hops").alias("jump_hops"),
+            F.col("done").alias("jump_done"),
+        )
+        moved = state.filter(~F.col("done")).join(lookup, ["topic", "ptr"]).select(
             "topic",
             "tweet_id",
-            F.when(F.col("cyclic").isNull(), F.col("ptr")).alias("root_id"),
-            F.when(F.col("cyclic").isNull(), F.col("hops")).cast("int").alias("depth"),
+            F.col("jump_ptr").alias("ptr"),
+            (F.col("hops") + F.col("jump_hops")).alias("hops"),
+            F.col("jump_done").alias("done"),
         )
+        state = state.filter("done").unionByName(moved).checkpoint()
+    return state.select(
+        "topic",
+        "tweet_id",
+        F.when(F.col("done"), F.col("ptr")).alias("root_id"),
+        F.when(F.col("done"), F.col("hops")).cast("int").alias("depth"),
     )
 
 
