@@ -44,7 +44,7 @@ def test_retweet_quantiles_within_rank_error(spark, sf001):
         for q, got in ((0.5, r["p50"]), (0.9, r["p90"])):
             target = math.ceil(q * n)
             ranks = [k + 1 for k, v in enumerate(vs) if v == got]
-            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
 def test_top_hashtags_bound(spark, sf001):
