@@ -10,7 +10,6 @@ from hoaxtrail.sources.feed import (
     normalize_valid,
     normalized_records,
     with_decoded,
-    with_validation,
 )
 
 

@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from hoaxtrail.operators import graph as gr
 from hoaxtrail.plans import analysis_jobs, spread_jobs

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import feed_rows, post
 from hoaxtrail.operators import posts as po

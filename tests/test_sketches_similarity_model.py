@@ -5,8 +5,6 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import feed_rows, post
-from hoaxtrail.operators import posts as po
 from hoaxtrail.operators import similarity as sm
 from hoaxtrail.operators import sketches as sk
 from hoaxtrail.operators import spread as sp
