@@ -127,7 +127,8 @@ def page_status(pages: DataFrame) -> DataFrame:
         "page_no",
         status.alias("status"),
         F.when(F.col("b.results").isNull(), F.col("b.error.message")).alias("error_message"),
-        F.size("b.results").cast("int").alias("n_results"),
+        # Explicit, since size(null) is -1 when ANSI mode is off.
+        F.when(F.col("b.results").isNotNull(), F.size("b.results")).cast("int").alias("n_results"),
     )
 
 
