@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 # are plain strings or ``{"text": ...}`` objects.
 POST_SCHEMA_DDL = (
     "id_str string, text string, created_at string, topic string, "
-    "retweet_count string, "
+    "retweet_count string, lang string, "
     "user struct<id_str: string, screen_name: string, "
     "derived: struct<locations: array<struct<country_code: string, "
     "region: string, geo: struct<coordinates: array<string>>>>>>, "

@@ -345,3 +345,17 @@ def claim_velocity(posts: DataFrame, hours: int = 48) -> DataFrame:
     hourly = early.groupBy("topic", "hour_offset").agg(F.count(F.lit(1)).alias("n_posts"))
     running = Window.partitionBy("topic").orderBy("hour_offset").rowsBetween(Window.unboundedPreceding, 0)
     return hourly.withColumn("cum_posts", F.sum("n_posts").over(running))
+
+
+def claim_language_mix(posts: DataFrame) -> DataFrame:
+    """Posts and accounts per claim and post language (needs ``lang``).
+
+    A missing language is its own group (null); each claim's shares sum to 1.
+    """
+    counts = posts.groupBy("topic", "lang").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.count_distinct("user_id").alias("n_users")
+    )
+    totals = counts.groupBy("topic").agg(F.sum("n_posts").alias("_total"))
+    return counts.join(totals, "topic").select(
+        "topic", "lang", "n_posts", "n_users", (F.col("n_posts") / F.col("_total")).alias("share")
+    )

@@ -82,6 +82,7 @@ normalized AS (
     v.user_id_ AS user_id,
     try_strptime(substr(v.created_at, 5), '%b %d %H:%M:%S %z %Y') AS created_utc,
     json_extract_string(v.t, '$.user.screen_name') AS screen_name,
+    json_extract_string(v.t, '$.lang') AS lang,
     v.t AS value_text
   FROM feed_valid v LEFT JOIN us_states s ON s.region = json_extract_string(v.loc, '$.region')
 )"""
@@ -404,3 +405,10 @@ CLAIM_VELOCITY = with_ctes(
                FROM p WHERE created_utc IS NOT NULL)
              WHERE hour_offset < 48 GROUP BY topic, hour_offset)""",
 )
+
+CLAIM_LANGUAGE_MIX = with_ctes(
+    COLLECTED,
+    """SELECT topic, lang, count(*)::BIGINT AS n_posts, count(DISTINCT user_id)::BIGINT AS n_users,
+              count(*) / sum(count(*)) OVER (PARTITION BY topic) AS share
+       FROM p GROUP BY topic, lang""",
+)

@@ -128,3 +128,8 @@ def claim_first_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def claim_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per hour in each claim's first 48 hours, from its first dated post."""
     return sp.claim_velocity(claim_posts(spark, tables_dir, extra=["created_utc"]))
+
+
+def claim_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which language communities carry each claim: posts, accounts and share per language."""
+    return sp.claim_language_mix(claim_posts(spark, tables_dir, extra=["lang"]))
