@@ -124,3 +124,11 @@ def test_topic_overlap_salting_gives_the_same_pairs(spark):
     for k in want:
         assert plain[k][0] == salted[k][0] == want[k][0]
         assert abs(salted[k][1] - want[k][1]) < 1e-12
+
+
+def test_model_size_budget():
+    from hoaxtrail.operators.classify import MODEL_CELLS, NUM_FEATURES, feature_count
+
+    assert feature_count(41) == NUM_FEATURES
+    assert feature_count(10_000) * 10_000 <= MODEL_CELLS
+    assert feature_count(10_000_000) == 1024
