@@ -132,27 +132,80 @@ def page_status(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_chains(pages: DataFrame) -> DataFrame:
-    """Which stored pages the next-page tokens reach from each search's first page, at which hop.
-
-    Breadth-first: each hop joins the newly reached pages with the token
-    links and keeps pages not reached before. Every hop's result is
-    checkpointed, so the plan stays one hop deep and a lost executor costs
-    one hop.
-    """
+def next_page_links(pages: DataFrame) -> DataFrame:
+    """(search_id, from_page, page_no): the stored page that each page's next token fetches."""
     links = pages.select(
         "search_id", F.col("page_no").alias("from_page"), F.col("b.next").alias("token")
     ).filter(F.col("token").isNotNull())
     targets = pages.filter(F.col("page_token").isNotNull()).select(
         "search_id", F.col("page_token").alias("token"), "page_no"
     )
-    edges = links.join(targets, ["search_id", "token"]).select("search_id", "from_page", "page_no").distinct().checkpoint()
-    visited = (
+    return links.join(targets, ["search_id", "token"]).select("search_id", "from_page", "page_no").distinct()
+
+
+def _first_pages(pages: DataFrame) -> DataFrame:
+    return (
         pages.filter((F.col("page_no") == 0) & F.col("page_token").isNull())
         .select("search_id", "page_no", F.lit(0).alias("hop"))
         .distinct()
-        .checkpoint()
     )
+
+
+def _with_reach(pages: DataFrame, reached: DataFrame) -> DataFrame:
+    return (
+        pages.select("search_id", "page_no")
+        .join(reached, ["search_id", "page_no"], "left")
+        .select("search_id", "page_no", F.col("hop").isNotNull().alias("reachable"), F.col("hop").cast("int"))
+    )
+
+
+def page_chains(pages: DataFrame) -> DataFrame:
+    """Which stored pages the next-page tokens reach from each search's first page, at which hop.
+
+    A page names at most one next page, so when every token fetches one
+    stored page the pages form chains, and the path from the first page is
+    found by path doubling: round k knows the first 2^k pages of the path
+    and a jump table of 2^k hops for every page, and doubles both. A path of
+    L pages takes about log2(L) rounds. Each round is checkpointed. If some
+    token fetches two stored pages, the exact breadth-first walk is used.
+    """
+    links = next_page_links(pages).checkpoint()
+    branching = links.groupBy("search_id", "from_page").count().filter(F.col("count") > 1).limit(1).count()
+    if branching:
+        return _with_reach(pages, _breadth_first(links, _first_pages(pages).checkpoint()))
+    # known: (search_id, page_no, hop) for the first 2^k pages of each path.
+    known = _first_pages(pages).checkpoint()
+    # jump: (search_id, from_page, page_no, span): page_no lies span hops after from_page.
+    jump = links.withColumn("span", F.lit(1)).checkpoint()
+    size_before = known.count()
+    for _ in range(64):
+        ahead = (
+            known.withColumnRenamed("page_no", "from_page")
+            .join(jump, ["search_id", "from_page"])
+            .select("search_id", "page_no", (F.col("hop") + F.col("span")).alias("hop"))
+        )
+        # A cycle revisits pages; each page keeps its first (smallest) hop.
+        known = known.unionByName(ahead).groupBy("search_id", "page_no").agg(F.min("hop").alias("hop")).checkpoint()
+        size = known.count()
+        if size == size_before:
+            break
+        size_before = size
+        jump = (
+            jump.alias("a")
+            .join(jump.alias("b"), (F.col("a.search_id") == F.col("b.search_id")) & (F.col("a.page_no") == F.col("b.from_page")))
+            .select(
+                F.col("a.search_id").alias("search_id"),
+                F.col("a.from_page").alias("from_page"),
+                F.col("b.page_no").alias("page_no"),
+                (F.col("a.span") + F.col("b.span")).alias("span"),
+            )
+            .checkpoint()
+        )
+    return _with_reach(pages, known)
+
+
+def _breadth_first(edges: DataFrame, visited: DataFrame) -> DataFrame:
+    """Hop of every page reachable from ``visited`` along ``edges``, one join per hop."""
     frontier = visited
     hop = 0
     while True:
@@ -167,14 +220,9 @@ def page_chains(pages: DataFrame) -> DataFrame:
             .checkpoint()
         )
         if step.isEmpty():
-            break
+            return visited
         visited = visited.unionByName(step).checkpoint()
         frontier = step
-    return (
-        pages.select("search_id", "page_no")
-        .join(visited, ["search_id", "page_no"], "left")
-        .select("search_id", "page_no", F.col("hop").isNotNull().alias("reachable"), F.col("hop").cast("int"))
-    )
 
 
 def in_range(instant: Column, lo: Column, hi: Column) -> Column:
