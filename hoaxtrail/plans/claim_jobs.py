@@ -74,7 +74,8 @@ def match_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collected posts that match no extracted claim, with their topic."""
-    posts = posts_by_tweet(spark, tables_dir)
+    # Read twice below (matching and the anti-join): written once.
+    posts = posts_by_tweet(spark, tables_dir).checkpoint()
     matched = se.match_claims(posts, extract_claims(spark, tables_dir)).select("tweet_id")
     return posts.join(matched, "tweet_id", "left_anti").select("tweet_id", "topic")
 
@@ -93,7 +94,8 @@ def claim_to_posts(spark: SparkSession, tables_dir: str, start: str = LEAD_CLAIM
     delivered, its topic replaced by the page id.
     """
     parse_bound(start), parse_bound(end)
-    posts = se.time_range(posts_by_tweet(spark, tables_dir, extra=["created_utc", "value_text"]), start, end)
+    # Read twice below (matching and the join back to the text): written once.
+    posts = se.time_range(posts_by_tweet(spark, tables_dir, extra=["created_utc", "value_text"]), start, end).checkpoint()
     leads = cl.lead_claim(extract_claims(spark, tables_dir)).select(
         F.col("topic").alias("page_id"), F.lit(1).alias("rank"), F.col("query").alias("headline")
     )

@@ -16,6 +16,15 @@ def claim_posts(spark: SparkSession, tables_dir: str, extra: list[str] | None =
     return po.collected_posts(read_table(spark, tables_dir, "feed_messages"), extra=extra)
 
 
+def claim_posts_once(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
+    """The collected posts written once to the checkpoint folder, for jobs that read them twice.
+
+    Two branches of one job prune different columns, so Spark cannot share
+    their scans; without the cut each branch would parse the feed again.
+    """
+    return claim_posts(spark, tables_dir, extra).checkpoint()
+
+
 def spread_by_state_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts, retweets and users per claim, US state and day: the spread map over time."""
     return sp.spread_by_state_day(claim_posts(spark, tables_dir))
@@ -42,7 +51,7 @@ def spread_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spread_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rt.spread_edges(claim_posts(spark, tables_dir))
+    return rt.spread_edges(claim_posts_once(spark, tables_dir))
 
 
 def retweet_ratio_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +83,7 @@ def top_hashtags_per_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_spreaders_per_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rt.top_spreaders_per_claim(claim_posts(spark, tables_dir))
+    return rt.top_spreaders_per_claim(claim_posts_once(spark, tables_dir))
 
 
 def top_retweeted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,15 +91,15 @@ def top_retweeted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retweet_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rt.retweet_cascades(claim_posts(spark, tables_dir))
+    return rt.retweet_cascades(claim_posts_once(spark, tables_dir))
 
 
 def claim_reach_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.claim_reach_by_day(claim_posts(spark, tables_dir))
+    return sp.claim_reach_by_day(claim_posts_once(spark, tables_dir))
 
 
 def topic_user_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.topic_user_overlap(claim_posts(spark, tables_dir))
+    return sp.topic_user_overlap(claim_posts_once(spark, tables_dir))
 
 
 def cross_claim_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def lazy_jobs():
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ != mod.__name__ or name.startswith("_") or name in WRITING:
                 continue
-            if params[:2] == ["spark", "tables_dir"] and name not in ("feed", "pages", "requests", "claim_posts", "posts_by_tweet", "search_page_chains"):
+            if params[:2] == ["spark", "tables_dir"] and name not in ("feed", "pages", "requests", "claim_posts", "claim_posts_once", "posts_by_tweet", "search_page_chains"):
                 out.append(pytest.param(fn, id=name))
     return out
 
