@@ -13,6 +13,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -67,6 +68,12 @@ class WordTokenizer:
         return flat[np.repeat(first[used], counts) + spans(counts)], np.diff(ends)
 
 
+@lru_cache(maxsize=1)
+def task_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python process, with the words that its earlier tasks have met."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut each document's ids, closed by ``end_id``, into pieces of at most ``size`` ids.
 
@@ -76,7 +83,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUE
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(definition)
+        encoder = task_tokenizer(definition)
         for batch in batches:
             for part in slices(batch, size=4 << 20):
                 ids, counts = encoder.encode(part["text"])
