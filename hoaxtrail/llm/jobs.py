@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoaxtrail.llm import exact_dedup, packing, sharding
+from hoaxtrail.llm import decontamination, exact_dedup, packing, quality, sharding, substring_dedup, suffix_dedup
 from hoaxtrail.llm.steps import numbered
 from hoaxtrail.sources.tables import read_table
 
@@ -37,3 +37,27 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     rows = docs.select("doc_id", exact_dedup.text_digest(F.col("text")).alias("text_sha256"))
     return exact_dedup.mark_exact_duplicates(rows).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every span of 50 words or more that occurs in more than one place of the corpus."""
+    return suffix_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words left after removing what 20 words in a row repeat from earlier in the corpus."""
+    docs = read_table(spark, tables_dir, "documents")
+    return substring_dedup.remove_repeated_passages(docs, with_text=False).drop("kept_text")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the share of the item that it covers."""
+    docs, benchmark = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return decontamination.contaminated_documents(docs, benchmark)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability to be good, and whether it is kept."""
+    docs = read_table(spark, tables_dir, "documents")
+    score = quality.fit_quality_model(docs).score(F.col("text"))
+    return docs.select("doc_id", score.alias("score")).withColumn("kept", F.col("score") >= 0.5)
