@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from hoaxtrail.operators.retweets import originals
 
-MAX_ROUNDS = 64
-
 
 def retweet_links(posts: DataFrame) -> DataFrame:
     """(topic, tweet_id, next_id) for every retweet naming its original."""
@@ -47,7 +45,7 @@ def retweet_roots(posts: DataFrame) -> DataFrame:
         .checkpoint()
     )
     active_before = None
-    for _ in range(MAX_ROUNDS):
+    while True:
         active = state.filter(~F.col("done")).count()
         if active == 0 or active == active_before:
             break
@@ -154,31 +152,41 @@ def influence_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     return y.select(F.col("node").alias("user_id"), (F.col("y") / F.lit(total)).alias("score"))
 
 
-def communities(edges: DataFrame) -> DataFrame:
-    """Connected components of the undirected graph, each named by its smallest member.
+def components(edges: DataFrame) -> DataFrame:
+    """(node, label) for every node of an edge (src, dst): label is the smallest node that a path reaches.
 
-    Min-label propagation with shortcutting: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label; rounds stop when no label changes.
+    Each round first hangs a node's larger neighbours below its smallest one,
+    then its smaller neighbours (large-star and small-star steps). Paths
+    shrink by a constant factor, so the rounds grow like the logarithm of the
+    longest one. They end when the edges no longer change, and then all point
+    at their component's smallest node.
     """
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = und.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        from_neighbours = und.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.min("nl").alias("nl"))
-        merged = labels.join(from_neighbours, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        # Shortcut: adopt the label of the node named by the label.
-        jumped = merged.join(merged.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left").select(
-            "node", F.least("label", F.coalesce("ll", "label")).alias("label")
+    bigger, smaller = F.greatest("src", "dst"), F.least("src", "dst")
+    stars = edges.select(bigger.alias("node"), smaller.alias("label")).distinct().checkpoint()
+    loops = stars.where("node = label")
+    stars = stars.where("node != label")
+    before = None
+    while True:
+        both = stars.union(stars.select("label", "node"))
+        least = both.groupBy("node").agg(F.least(F.min("label"), F.first("node")).alias("least"))
+        large = both.where("label > node").join(least, "node").select(F.col("label").alias("node"), F.col("least").alias("label"))
+        large = large.distinct()
+        lowest = large.groupBy("node").agg(F.min("label").alias("least"))
+        small = large.join(lowest, "node")
+        small = small.select("node", F.col("least").alias("label")).union(
+            small.where("label != least").select(F.col("label").alias("node"), F.col("least").alias("label"))
         )
-        new_labels = jumped.checkpoint()
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).count()
-        labels = new_labels
-        if changed == 0:
+        stars = small.distinct().checkpoint()
+        state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "label"))).first()
+        if state == before:
             break
+        before = state
+    return stars.union(stars.select("label", "label")).union(loops).distinct()
+
+
+def communities(edges: DataFrame) -> DataFrame:
+    """Connected components of the undirected graph, each named by its smallest member."""
+    labels = components(edges).checkpoint()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("user_id"), F.col("label").alias("component_id"), "component_size"

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from hoaxtrail.operators import graph as gr
 from hoaxtrail.plans import analysis_jobs, spread_jobs
@@ -118,6 +119,17 @@ def test_communities_match_union_find(spark):
     assert got == brute_components(edges)
 
 
+@pytest.mark.parametrize("length", [200, 1000])
+def test_communities_of_long_paths(spark, length):
+    names = [f"n{k:04d}" for k in range(length)]
+    random.Random(length).shuffle(names)
+    zigzag = [f"z{k // 2 if k % 2 else length - k // 2:04d}" for k in range(length)]
+    edges = [e for path in (names, sorted(f"s{n}" for n in names), zigzag) for e in zip(path[:-1], path[1:], strict=True)]
+    df = spark.createDataFrame([(u, v, 1) for u, v in edges], "src string, dst string, w long")
+    got = {r["user_id"]: (r["component_id"], r["component_size"]) for r in gr.communities(df).collect()}
+    assert got == brute_components(edges)
+
+
 def test_feed_graph_jobs(spark, sf001):
     edges = gr.account_edges(spread_jobs.claim_posts(spark, sf001))
     e = [(r["src"], r["dst"], r["w"]) for r in edges.collect()]
