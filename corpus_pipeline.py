@@ -8,24 +8,43 @@ stage doesn't depend on the executors that ran the one before.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hoaxtrail.llm import exact_dedup, packing
+from hoaxtrail.llm import decontamination, exact_dedup, near_dedup, packing, quality
 from hoaxtrail.llm.steps import saved
 from hoaxtrail.sources.tables import read_table
 
 
+def drop_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the documents that the quality classifier, fitted on these documents, takes for good."""
+    return docs.where(quality.fit_quality_model(docs).score(F.col("text")) >= 0.5)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_dedup.drop_near_duplicates(docs)
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that contain a benchmark item."""
+    return decontamination.without_benchmark(docs, read_table(spark, tables_dir, "benchmark"))
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the remaining documents' tokens into sequences of 4096."""
     return packing.pack_documents(docs, packing.default_tokenizer())
 
 
 STAGES = [
+    ("quality", drop_junk),
     ("exact_dedup", drop_copies),
+    ("near_dedup", drop_near_copies),
+    ("decontamination", drop_leaks),
     ("packing", pack_sequences),
 ]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoaxtrail.llm import decontamination, exact_dedup, packing, quality, sharding, substring_dedup, suffix_dedup
+from hoaxtrail.llm import decontamination, exact_dedup, licenses, near_dedup, packing, quality, sharding, substring_dedup, suffix_dedup
 from hoaxtrail.llm.steps import numbered
 from hoaxtrail.sources.tables import read_table
 
@@ -61,3 +61,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     score = quality.fit_quality_model(docs).score(F.col("text"))
     return docs.select("doc_id", score.alias("score")).withColumn("kept", F.col("score") >= 0.5)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates, named by the smallest doc_id."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents")).drop("content")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice found in a document."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
