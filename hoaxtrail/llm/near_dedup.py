@@ -144,6 +144,31 @@ def _compared(pairs: DataFrame, texts: DataFrame, name: str) -> DataFrame:
     return saved(rows.mapInArrow(_compare, _COMPARED), name)
 
 
+def _centres(compared: DataFrame) -> DataFrame:
+    """The near texts of each hub with the best hub for them: pairs (hub, doc).
+
+    A change against the hub that more than half of its texts share is the
+    hub's own peculiarity. The text nearest to what most have in common takes
+    its place, which may be the hub itself.
+    """
+    near = compared.where("size(added) + size(removed) > 0").select("hub", "doc", F.concat("added", "removed").alias("changes"))
+    size = near.groupBy("hub").agg(F.count(F.lit(1)).alias("texts"))
+    common = near.select("hub", F.explode("changes").alias("change")).groupBy("hub", "change").count()
+    # At most twice as many changes as a text has shingles.
+    common = common.join(size, "hub").where("2 * count > texts and texts > 2").groupBy("hub").agg(F.collect_list("change").alias("common"))
+    common = size.join(common, "hub", "left").withColumn("common", F.coalesce("common", F.array().cast("array<bigint>")))
+    distance = F.size("changes") + F.size("common") - 2 * F.size(F.array_intersect("changes", "common"))
+    placed = join_groups(near, saved(common, "common-changes"), "hub", "texts", F.col("doc"))
+    placed = saved(placed.select("hub", "doc", distance.alias("distance"), F.size("common").alias("own")), "distances")
+    best = placed.groupBy("hub").agg(
+        F.least(F.min(F.struct("distance", "doc")), F.min(F.struct(F.col("own").alias("distance"), F.col("hub").alias("doc")))).alias("best"),
+        F.count(F.lit(1)).alias("texts"),
+    )
+    moved = join_groups(placed, saved(best, "centres"), "hub", "texts", F.col("doc"))
+    pairs = moved.select(F.col("best.doc").alias("centre"), "doc").union(moved.select("best.doc", "hub"))
+    return pairs.where("centre != doc").distinct().select(F.col("centre").alias("hub"), "doc")
+
+
 def _candidates(compared: DataFrame) -> DataFrame:
     """Pairs near one hub that may be linked although one of them is not linked with the hub.
 
@@ -212,9 +237,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     texts = saved(texts.select("content", "text"), "compared-texts")
     compared = _compared(pairs, texts, "hub-comparisons")
-    # A pair compared before is only compared again.
-    more = _compared(_candidates(compared), texts, "other-comparisons")
-    links = compared.union(more).where(_linked()).select(F.col("hub").alias("src"), F.col("doc").alias("dst"))
+    centred = _compared(_centres(compared), texts, "centre-comparisons")
+    more = _compared(_candidates(centred), texts, "other-comparisons")
+    links = compared.union(centred).union(more).where(_linked()).select(F.col("hub").alias("src"), F.col("doc").alias("dst"))
     labels = components(links).withColumnRenamed("node", "content")
     sets = saved(sets.select("content", "id", "copies").join(labels, "content", "left"), "labelled-sets")
     lowest = sets.where("label is not null").groupBy("label").agg(F.min("id").alias("lowest"))
