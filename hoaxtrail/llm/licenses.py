@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoaxtrail.llm.steps import saved
+
 #: Short notices of common licences.
 NOTICES = {
     "MIT": "Released under the MIT License.",
@@ -31,10 +33,14 @@ MISS = 1e-6
 def _shingles(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``shingles``: hashes of each five words in a row, in lower case and without punctuation."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    rows = rows.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
-    five = [F.slice("_words", k + 1, F.greatest(F.size("_words") - SHINGLE + 1, F.lit(0))) for k in range(SHINGLE)]
-    zipped = F.arrays_zip(*(x.alias(f"w{k}") for k, x in enumerate(five)))
-    return rows.withColumn("shingles", F.transform(zipped, lambda s: F.xxhash64(s))).drop("_words")
+
+    def joined(hashes: Column) -> Column:
+        count = F.greatest(F.size(hashes) - SHINGLE + 1, F.lit(0))
+        return F.transform(F.arrays_zip(*(F.slice(hashes, k + 1, count) for k in range(SHINGLE))), lambda s: F.xxhash64(s))
+
+    # As the only element of an array, the words are computed once however often they are used.
+    once = F.array(F.transform(words, lambda w: F.xxhash64(w)))
+    return rows.withColumn("shingles", F.transform(once, joined)[0])
 
 
 def _minhashes(shingles: Column, count: int) -> Column:
@@ -65,7 +71,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, containmen
     wanted = F.array(*(F.lit(s) for s in sorted({s for x in known.values() for s in x})))
     # A text without any shingle of a notice can't hold one.
     rows = _shingles(docs.select("doc_id", F.col("text").cast("string").alias("text")), F.col("text")).drop("text")
-    rows = rows.where(F.arrays_overlap("shingles", wanted))
+    rows = saved(rows.where(F.arrays_overlap("shingles", wanted)), "texts-with-notices")
     stretches = []
     for size in sorted({len(x) for x in known.values()}):
         length = size + (size + 1) // 2
