@@ -91,11 +91,11 @@ def hashtags(post: Column) -> Column:
     """Tags joined by commas, in order, case and repeats kept; '' when none.
 
     A tag is a string or an object with a ``text`` field; nulls and objects
-    without text are skipped.
+    without text are skipped. A string that only begins like an object is a tag.
     """
     tags = F.transform(
         post["entities"]["hashtags"],
-        lambda h: F.when(h.startswith("{"), F.get_json_object(h, "$.text")).otherwise(h),
+        lambda h: F.when(F.json_object_keys(h).isNotNull(), F.get_json_object(h, "$.text")).otherwise(h),
     )
     return F.coalesce(F.array_join(F.filter(tags, lambda t: t.isNotNull()), ","), F.lit(""))
 

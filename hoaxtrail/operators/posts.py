@@ -87,13 +87,13 @@ def set_topic_column(json_text, topic):
 
 def duplicate_deliveries(feed: DataFrame) -> DataFrame:
     """Posts delivered in more than one record: record, topic and payload counts and times."""
-    records = normalize_valid(feed, extra=["value"])
+    records = normalize_valid(feed, extra=["value_sha256"])
     return (
         records.groupBy("tweet_id")
         .agg(
             F.count(F.lit(1)).alias("n_records"),
             F.count_distinct("topic").alias("n_topics"),
-            F.count_distinct(F.col("value")).alias("n_values"),
+            F.count_distinct("value_sha256").alias("n_values"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )

@@ -231,11 +231,14 @@ def in_range(instant: Column, lo: Column, hi: Column) -> Column:
 
 
 def request_bounds(requests: DataFrame) -> DataFrame:
-    """Requests with parsed bounds; ``bounds_ok`` is false when a bound has another form."""
+    """Requests with parsed bounds; ``bounds_ok`` is false when a bound has another form.
+
+    Author searches have no end bound, whatever their ``to_date`` holds.
+    """
     lo = bound_instant(F.col("from_date"))
-    hi = bound_instant(F.col("to_date"))
-    return requests.withColumn("lo", lo).withColumn("hi", hi).withColumn(
-        "bounds_ok", F.col("lo").isNotNull() & (F.col("to_date").isNull() | F.col("hi").isNotNull())
+    end = F.when(F.col("kind") != "author", F.col("to_date"))
+    return requests.withColumn("lo", lo).withColumn("hi", bound_instant(end)).withColumn(
+        "bounds_ok", F.col("lo").isNotNull() & (end.isNull() | F.col("hi").isNotNull())
     )
 
 

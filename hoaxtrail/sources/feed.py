@@ -169,7 +169,7 @@ def normalized_records(feed: DataFrame, extra: list[str] | None = None) -> DataF
     parse copied into the filter condition, so each record would be parsed
     twice. The record key and delivery-order columns come first; ``extra``
     names more columns to keep: any of ``value``, ``value_text``,
-    ``reject_reason``, ``created_utc``, ``posted_hour``, ``screen_name``,
+    ``value_sha256``, ``reject_reason``, ``created_utc``, ``posted_hour``, ``screen_name``,
     ``lang``.
     """
     checked = with_validation(with_decoded(spread_for_parsing(feed)))
@@ -179,6 +179,7 @@ def normalized_records(feed: DataFrame, extra: list[str] | None = None) -> DataF
         "posted_hour": pf.posted_hour(post).alias("posted_hour"),
         "screen_name": pf.screen_name(post).alias("screen_name"),
         "lang": post["lang"].alias("lang"),
+        "value_sha256": F.sha2("value", 256).alias("value_sha256"),
     }
     keep = [derived.get(c, F.col(c)) for c in (extra or [])]
     return checked.select(

@@ -30,6 +30,7 @@ def LOC(**location):
         ({"user": LOC(geo={"coordinates": [None, 2]})}, "geo_coordinates", "0 0"),
         ({}, "hashtags", ""),
         ({"entities": {"hashtags": ["A", "b", "A"]}}, "hashtags", "A,b,A"),
+        ({"entities": {"hashtags": ["{curly", {"text": "x"}]}}, "hashtags", "{curly,x"),
         ({"entities": {"hashtags": [{"text": "a"}, None, "b", {"indices": [0, 1]}]}}, "hashtags", "a,b"),
         ({"retweeted_status": {}}, "original_status_url", None),
         ({"created_at": "Wed Sep 14 23:30:00 -0700 2016"}, "posted_time", "2016-09-14"),
