@@ -69,6 +69,8 @@ class Benchmark:
         seed = np.minimum(np.searchsorted(self.seeds, hashes[hit]), max(len(self.seeds) - 1, 0))
         same = self.seeds[seed] == hashes[hit] if len(self.seeds) else np.zeros(0, bool)
         hit, seed = hit[same], seed[same]
+        if not len(hit):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         count = self.count[seed]
         entry = np.repeat(self.first[seed], count) + spans(count)
         text, at = np.repeat(text[hit], count), np.repeat(begin[hit], count)
