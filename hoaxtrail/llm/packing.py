@@ -26,8 +26,8 @@ from hoaxtrail.llm.steps import numbered
 from hoaxtrail.llm.word_arrays import slices, spans
 
 SEQUENCE_TOKENS = 4096
-#: Words whose ids a task remembers; others are tokenised again (about 60 MB).
-REMEMBERED_WORDS = 300_000
+#: Words whose ids a task remembers; others are tokenised again (about 20 MB).
+REMEMBERED_WORDS = 100_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -85,7 +85,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = task_tokenizer(definition)
         for batch in batches:
-            for part in slices(batch, size=4 << 20):
+            for part in slices(batch):
                 ids, counts = encoder.encode(part["text"])
                 ends = np.cumsum(counts)
                 tokens = counts + 1
