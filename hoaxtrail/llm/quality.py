@@ -21,6 +21,8 @@ from hoaxtrail.llm.word_arrays import Words, slices
 #: Documents, chosen by a hash of their text, on which the scorer is trained.
 TRAINING_DOCUMENTS = 5000
 FEATURES = 4096
+#: Texts whose dense features a task computes at once.
+DENSE_ROWS = 256
 LABELLERS = ("symbols", "capitals", "repeats", "variety", "columns", "prose")
 ABSTAIN, BAD, GOOD = 0, 1, 2
 _UPPER, _SYMBOL = np.zeros(256, bool), np.zeros(256, bool)
@@ -88,18 +90,22 @@ def estimate_labels(counts: dict[int, int], rounds: int = 200) -> dict[int, floa
     return dict(zip(patterns.tolist(), good.tolist(), strict=True))
 
 
-def features(texts: pa.Array) -> np.ndarray:
-    """Hashed word features of each text: its words' first and last two bytes and whether a word repeats the one before."""
-    w = Words(texts)
-    text = np.repeat(np.arange(len(texts)), np.diff(w.first))
+def _slots(w: Words) -> tuple[np.ndarray, ...]:
+    """Hashed features of each word: its first and last two bytes, and whether it repeats the word before."""
     data = w.data.astype(np.uint64)
     ends = data[w.end - 1] * np.uint64(257) + data[np.maximum(w.end - 2, w.start)]
     starts = data[w.start] * np.uint64(257) + data[np.minimum(w.start + 1, w.end - 1)] + np.uint64(1 << 20)
     same = np.r_[False, w.hashes[1:] == w.hashes[:-1]][: len(w.hashes)].astype(np.uint64) + np.uint64(1 << 21)
+    return tuple(((kind * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 12)).astype(np.int64) for kind in (ends, starts, same))
+
+
+def features(texts: pa.Array) -> np.ndarray:
+    """Share of each feature in each text's words, as one dense row for each text."""
+    w = Words(texts)
+    text = np.repeat(np.arange(len(texts)), np.diff(w.first))
     out = np.zeros(len(texts) * FEATURES, np.float32)
-    for kind in (ends, starts, same):
-        slot = (kind * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 12)
-        out += np.bincount(text * FEATURES + slot.astype(np.int64), minlength=len(out)).astype(np.float32)
+    for slot in _slots(w):
+        out += np.bincount(text * FEATURES + slot, minlength=len(out))
     return out.reshape(len(texts), FEATURES) / np.maximum(np.diff(w.first), 1).astype(np.float32)[:, None]
 
 
@@ -114,8 +120,12 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def good(texts: pa.Array) -> pa.Array:
-            parts = [features(p["text"]) @ weights for p in slices(pa.record_batch([texts], ["text"]), size=1 << 20)]
-            return pa.array(1 / (1 + np.exp(-(np.concatenate([*parts, np.zeros(0)]) + bias))))
+            parts = [np.zeros(0)]
+            for part in slices(pa.record_batch([texts], ["text"])):
+                w = Words(part["text"])
+                total = _by_text(w, sum(weights[slot] for slot in _slots(w)).astype(float))
+                parts.append(total / np.maximum(np.diff(w.first), 1))
+            return pa.array(1 / (1 + np.exp(-(np.concatenate(parts) + bias))))
 
         return good(text.cast("string"))
 
@@ -126,8 +136,9 @@ def fit_scorer(x: np.ndarray, good: np.ndarray, steps: int = 300, decay: float =
     w, b = np.zeros(x.shape[1]), 0.0
     momentum, rate = np.zeros(x.shape[1] + 1), 4.0
     for _ in range(steps):
-        error = weight * (1 / (1 + np.exp(-(x @ w + b))) - good)
-        momentum = 0.9 * momentum - rate * np.r_[error @ x + decay * w, error.sum()]
+        # In the features' own precision: no copy of them in another one.
+        error = weight * (1 / (1 + np.exp(-(x @ w.astype(x.dtype) + b))) - good)
+        momentum = 0.9 * momentum - rate * np.r_[error.astype(x.dtype) @ x + decay * w, error.sum()]
         w, b = w + momentum[:-1], b + momentum[-1]
     return QualityModel(w.astype(np.float32), float(b))
 
@@ -151,7 +162,7 @@ def fit_quality_model(docs: DataFrame, training_documents: int = TRAINING_DOCUME
 
     @F.arrow_udf("array<float>")
     def vector(texts: pa.Array) -> pa.Array:
-        x = [features(p["text"]) for p in slices(pa.record_batch([texts], ["text"]), size=1 << 20)]
+        x = [features(texts[i : i + DENSE_ROWS]) for i in range(0, len(texts), DENSE_ROWS)]
         flat = np.concatenate([*x, np.zeros((0, FEATURES), np.float32)])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * FEATURES, pa.int32()), pa.array(flat.ravel()))
 
