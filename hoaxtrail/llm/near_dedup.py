@@ -242,8 +242,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = compared.union(centred).union(more).where(_linked()).select(F.col("hub").alias("src"), F.col("doc").alias("dst"))
     labels = components(links).withColumnRenamed("node", "content")
     sets = saved(sets.select("content", "id", "copies").join(labels, "content", "left"), "labelled-sets")
-    lowest = sets.where("label is not null").groupBy("label").agg(F.min("id").alias("lowest"))
-    groups = sets.join(lowest, "label", "left").select("content", "copies", F.coalesce("lowest", "id").alias("component_id"))
+    linked = sets.where("label is not null")
+    lowest = saved(linked.groupBy("label").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("texts")), "lowest-ids")
+    groups = join_groups(linked, lowest, "label", "texts", F.col("content")).select("content", "copies", "component_id")
+    groups = groups.union(sets.where("label is null").select("content", "copies", "id"))
     named = join_groups(
         sketches.where("n_shingles > 0").select("id", "n_shingles", "content"), saved(groups, "near-groups"), "content", "copies", F.col("id")
     )
