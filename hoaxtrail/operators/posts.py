@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hoaxtrail.functions.schema import POST_COLUMNS
 from hoaxtrail.sources.feed import (
+    STRICT_JSON,
     delivery_order,
     feed_records,
     normalize_valid,
@@ -65,7 +66,9 @@ def tag_topic(feed: DataFrame, topic: int) -> DataFrame:
     needed.
     """
     decoded = with_decoded(feed_records(feed)).filter("is_object")
-    return decoded.select("feed_partition", "msg_offset", set_topic(F.col("value_text"), topic).alias("value"))
+    return decoded.select("feed_partition", "msg_offset", set_topic(F.col("value_text"), topic).alias("value")).filter(
+        "value is not null"
+    )
 
 
 def set_topic(json_text, topic: int):
@@ -77,12 +80,16 @@ def set_topic_column(json_text, topic):
     """JSON text of an object with field ``topic`` set to a numeric column.
 
     The object is read as ``map<string, variant>``, so every other field
-    keeps its value and type whatever it holds.
+    keeps its value and type whatever it holds. Variants can't hold an object
+    with a repeated key; such text stays as it is and the topic is added as
+    its last field, which is the one that counts.
     """
     as_map = F.try_parse_json(json_text).cast("map<string,variant>")
     without = F.map_filter(as_map, lambda k, v: k != F.lit("topic"))
     tagged = F.map_concat(without, F.create_map(F.lit("topic"), topic.cast("variant")))
-    return F.to_json(tagged)
+    last = F.concat(F.regexp_replace(json_text, r"\}\s*$", ',"topic":'), topic.cast("string"), F.lit("}"))
+    readable = F.from_json(json_text, "map<string,string>", STRICT_JSON).isNotNull()
+    return F.coalesce(F.to_json(tagged), F.when(readable, last))
 
 
 def duplicate_deliveries(feed: DataFrame) -> DataFrame:

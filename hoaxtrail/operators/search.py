@@ -162,23 +162,18 @@ def _with_reach(pages: DataFrame, reached: DataFrame) -> DataFrame:
 def page_chains(pages: DataFrame) -> DataFrame:
     """Which stored pages the next-page tokens reach from each search's first page, at which hop.
 
-    A page names at most one next page, so when every token fetches one
-    stored page the pages form chains, and the path from the first page is
-    found by path doubling: round k knows the first 2^k pages of the path
-    and a jump table of 2^k hops for every page, and doubles both. A path of
-    L pages takes about log2(L) rounds. Each round is checkpointed. If some
-    token fetches two stored pages, the exact breadth-first walk is used.
+    Found by path doubling: round k knows the pages fewer than 2^k hops away
+    and a jump table of all 2^k hops, and doubles both. Paths of L pages take
+    about log2(L) rounds, also where a token fetches several stored pages.
+    Each round is checkpointed.
     """
     links = next_page_links(pages).checkpoint()
-    branching = links.groupBy("search_id", "from_page").count().filter(F.col("count") > 1).limit(1).count()
-    if branching:
-        return _with_reach(pages, _breadth_first(links, _first_pages(pages).checkpoint()))
-    # known: (search_id, page_no, hop) for the first 2^k pages of each path.
+    # known: (search_id, page_no, hop) for the pages within 2^k hops.
     known = _first_pages(pages).checkpoint()
     # jump: (search_id, from_page, page_no, span): page_no lies span hops after from_page.
     jump = links.withColumn("span", F.lit(1)).checkpoint()
     size_before = known.count()
-    for _ in range(64):
+    while True:
         ahead = (
             known.withColumnRenamed("page_no", "from_page")
             .join(jump, ["search_id", "from_page"])
@@ -199,30 +194,10 @@ def page_chains(pages: DataFrame) -> DataFrame:
                 F.col("b.page_no").alias("page_no"),
                 (F.col("a.span") + F.col("b.span")).alias("span"),
             )
-            .checkpoint()
-        )
-    return _with_reach(pages, known)
-
-
-def _breadth_first(edges: DataFrame, visited: DataFrame) -> DataFrame:
-    """Hop of every page reachable from ``visited`` along ``edges``, one join per hop."""
-    frontier = visited
-    hop = 0
-    while True:
-        hop += 1
-        step = (
-            frontier.select("search_id", F.col("page_no").alias("from_page"))
-            .join(edges, ["search_id", "from_page"])
-            .select("search_id", "page_no")
             .distinct()
-            .join(visited.select("search_id", "page_no"), ["search_id", "page_no"], "left_anti")
-            .withColumn("hop", F.lit(hop))
             .checkpoint()
         )
-        if step.isEmpty():
-            return visited
-        visited = visited.unionByName(step).checkpoint()
-        frontier = step
+    return _with_reach(pages, known)
 
 
 def in_range(instant: Column, lo: Column, hi: Column) -> Column:

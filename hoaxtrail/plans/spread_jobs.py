@@ -11,18 +11,21 @@ from hoaxtrail.operators import retweets as rt
 from hoaxtrail.operators import spread as sp
 from hoaxtrail.sources.tables import read_table
 
+LINK_COLUMNS = ["topic", "tweet_id", "user_id", "type", "original_status_url", "posted_time"]
+
 
 def claim_posts(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
     return po.collected_posts(read_table(spark, tables_dir, "feed_messages"), extra=extra)
 
 
-def claim_posts_once(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
-    """The collected posts written once to the checkpoint folder, for jobs that read them twice.
+def claim_posts_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collected posts' keys, accounts, days and originals, written once for jobs that read them twice.
 
     Two branches of one job prune different columns, so Spark cannot share
-    their scans; without the cut each branch would parse the feed again.
+    their scans; without the cut each branch would parse the feed again. The
+    posts' texts and lists stay out of the written copy.
     """
-    return claim_posts(spark, tables_dir, extra).checkpoint()
+    return claim_posts(spark, tables_dir).select(*LINK_COLUMNS).checkpoint()
 
 
 def spread_by_state_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,14 +16,16 @@ from hoaxtrail.functions import post_fields as pf
 from hoaxtrail.functions.schema import POST_SCHEMA_DDL
 
 RECORD_KEY = ["feed_partition", "msg_offset"]
+PARSE_PARTITIONS = "spark.hoaxtrail.parse.partitions"
+STRICT_JSON = {"allowSingleQuotes": "false"}
+#: An object is empty or begins with a key in double quotes.
+OBJECT_START = r'^[ \t\r\n]*\{[ \t\r\n]*["}]'
 
 
 def delivery_order() -> list[Column]:
     """Later deliveries first: newest broker time, then highest offset, then partition."""
     return [F.col("received_at").desc(), F.col("msg_offset").desc(), F.col("feed_partition").desc()]
 
-BYTE_ORDER_MARK = "﻿"
-
 
 def read_messages(spark, fmt: str = "kafka", options: dict | None = None, schema=None) -> DataFrame:
     """Subscribe to the post feed as a stream of records.
@@ -61,22 +63,14 @@ def feed_records(feed: DataFrame) -> DataFrame:
 
 
 def spread_for_parsing(feed: DataFrame) -> DataFrame:
-    """Spread raw records over the cluster's cores before the JSON parse.
+    """Deal raw records round-robin before the JSON parse when the session asks for it.
 
     Parsing dominates the cost of every feed job. A large feed scans as many
-    splits as it has row groups, which is plenty; a small feed stored as one
-    row group would be parsed by a single task. Only then are the raw
-    records dealt round-robin to ``defaultParallelism`` partitions first.
+    splits as it has row groups, which is plenty. For a feed stored as one row
+    group, set ``spark.hoaxtrail.parse.partitions`` to the number of cores.
     """
-    if feed.isStreaming:
-        return feed
-    try:
-        target = feed.sparkSession.sparkContext.defaultParallelism
-        narrow = feed.rdd.getNumPartitions() < target
-    except Exception:
-        # Sessions without direct access to the context (Spark Connect) keep the scan as it is.
-        return feed
-    return feed.repartition(target) if narrow else feed
+    partitions = feed.sparkSession.conf.get(PARSE_PARTITIONS, "")
+    return feed.repartition(int(partitions)) if partitions and not feed.isStreaming else feed
 
 
 def value_text(value: Column) -> Column:
@@ -88,13 +82,14 @@ def is_json_object(value: Column, text: Column) -> Column:
     """True when the bytes are valid UTF-8 holding exactly one JSON object.
 
     Surrounding white space is allowed, a leading byte-order mark is not.
-    ``json_object_keys`` is null for malformed JSON, arrays, scalars and
-    empty input.
+    Put in front of another element of an array, one object makes two elements;
+    content after it breaks the array or makes more.
     """
     return (
         F.coalesce(F.is_valid_utf8(value.cast("string")), F.lit(False))
-        & ~F.coalesce(text.startswith(BYTE_ORDER_MARK), F.lit(False))
+        & F.coalesce(text.rlike(OBJECT_START), F.lit(False))
         & F.json_object_keys(text).isNotNull()
+        & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
     )
 
 
@@ -110,7 +105,7 @@ def with_decoded(records: DataFrame, value_col: str = "value") -> DataFrame:
         .withColumn("is_object", is_json_object(value, F.col("value_text")))
         .withColumn(
             "post",
-            F.when(F.col("is_object"), F.from_json(F.col("value_text"), POST_SCHEMA_DDL)),
+            F.when(F.col("is_object"), F.from_json(F.col("value_text"), POST_SCHEMA_DDL, STRICT_JSON)),
         )
     )
 

@@ -46,3 +46,9 @@ def test_latest_delivery_is_limited_before_the_shuffle(spark, sf0001):
     plan = spread_jobs.claim_posts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert plan.count("from_json") == 1
+
+
+def test_link_jobs_write_no_post_text(spark, sf0001):
+    assert spread_jobs.claim_posts_once(spark, sf0001).columns == spread_jobs.LINK_COLUMNS
+    plan = spread_jobs.claim_posts(spark, sf0001).select(*spread_jobs.LINK_COLUMNS)._jdf.queryExecution().executedPlan().toString()
+    assert "AS body" not in plan and "AS url_list" not in plan

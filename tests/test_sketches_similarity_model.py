@@ -126,9 +126,10 @@ def test_topic_overlap_salting_gives_the_same_pairs(spark):
         assert abs(salted[k][1] - want[k][1]) < 1e-12
 
 
-def test_model_size_budget():
-    from hoaxtrail.operators.classify import MODEL_CELLS, NUM_FEATURES, feature_count
+def test_the_model_has_the_same_features_at_every_size(spark):
+    from hoaxtrail.operators.classify import NUM_FEATURES, topic_model
 
-    assert feature_count(41) == NUM_FEATURES
-    assert feature_count(10_000) * 10_000 <= MODEL_CELLS
-    assert feature_count(10_000_000) == 1024
+    for claims in (2, 40):
+        rows = spark.createDataFrame([(f"word{i} common text", str(i)) for i in range(claims)], "body string, topic string")
+        model = next(s for s in topic_model(rows).stages if hasattr(s, "theta"))
+        assert model.numFeatures == NUM_FEATURES and model.numClasses == claims
