@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,6 +29,10 @@ from hoaxtrail.llm.word_arrays import slices, spans
 SEQUENCE_TOKENS = 4096
 #: Words whose ids a task remembers; others are tokenised again (about 20 MB).
 REMEMBERED_WORDS = 100_000
+#: Letters and punctuation of plain words: A-Z, a-z and the accented letters of Latin-1, and what ASCII has besides letters and digits.
+LETTERS = "".join(c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and c not in "\xaa\xb5\xba")
+PUNCTUATION = "".join(c for c in map(chr, range(0x21, 0x7F)) if not c.isalnum())
+_PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{re.escape(PUNCTUATION)}]*)")
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -39,7 +44,9 @@ class WordTokenizer:
     """Token ids of whole texts from the ids of their words.
 
     Right for tokenizers whose pieces never span white space. Each distinct
-    word of a slice is tokenised once.
+    word of a slice is tokenised once. Most words are letters with punctuation
+    after them; where the tokenizer separates the two, its model gets them
+    directly, without the slower rules for text in general.
     """
 
     def __init__(self, definition: str):
@@ -48,19 +55,44 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.written = {ord(c): "".join(self._pieces(c)) for c in LETTERS + PUNCTUATION}
+        separate = [LETTERS.translate(self.written), PUNCTUATION.translate(self.written)]
+        self.separates = self._pieces(LETTERS + PUNCTUATION) == separate
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer's model gets for a text."""
+        rules, splits = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = rules.normalize_str(text) if rules else text
+        return [piece for piece, _ in splits.pre_tokenize_str(text)] if splits else [text]
+
+    def _remember(self, text: str, ids: list[int]) -> bytes:
+        data = np.array(ids, np.uint32).tobytes()
+        if len(self.known) < REMEMBERED_WORDS:
+            self.known[text] = data
+        return data
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as bytes of 32-bit numbers."""
+        known, written, model = self.known, self.written, self.tokenizer.model
+        out: list[bytes | None] = []
+        for word in words:
+            ids = known.get(word)
+            if ids is None and self.separates and (parts := _PLAIN_WORD.fullmatch(word)):
+                ids = b""
+                for part in filter(None, parts.groups()):
+                    ids += known.get(part) or self._remember(part, [t.id for t in model.tokenize(part.translate(written))])
+            out.append(ids)
+        other = [i for i, ids in enumerate(out) if ids is None]
+        for i, e in zip(other, self.tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False), strict=True):
+            out[i] = self._remember(words[i], e.ids)
+        return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and the number of ids of each text (a null text has none)."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         column = words.flatten().dictionary_encode()
-        distinct = column.dictionary.to_pylist()
-        ids = [self.known.get(w) for w in distinct]
-        new = [i for i, x in enumerate(ids) if x is None]
-        for i, e in zip(new, self.tokenizer.encode_batch_fast([distinct[i] for i in new], add_special_tokens=False), strict=True):
-            ids[i] = np.array(e.ids, np.uint32).tobytes()
-            if len(self.known) < REMEMBERED_WORDS:
-                self.known[distinct[i]] = ids[i]
-        size = np.fromiter((len(x) // 4 for x in ids), np.int64, len(ids))
+        ids = self._word_ids(column.dictionary.to_pylist())
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         first, flat = np.cumsum(size) - size, np.frombuffer(b"".join(ids), np.uint32)
         used = np.asarray(column.indices)
         counts = size[used]
