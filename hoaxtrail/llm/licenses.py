@@ -9,6 +9,8 @@ none of them less than once in a million times.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +32,30 @@ CONTAINMENT = 0.8
 MISS = 1e-6
 
 
+def _words(text: Column) -> Column:
+    """Words in lower case and without punctuation."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def _needed_word(words: list[str], containment: float) -> str:
+    """The longest word without which a text lacks too many of a notice's shingles.
+
+    Empty, and so part of every text, when the notice can do without any single word.
+    """
+    shingles = {tuple(words[i : i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)}
+    spare = len(shingles) - math.ceil(containment * len(shingles) - 1e-9)
+    return max((w for w in words if sum(w in s for s in shingles) > spare), key=len, default="")
+
+
 def _shingles(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``shingles``: hashes of each five words in a row, in lower case and without punctuation."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Add ``shingles``: hashes of each five words in a row."""
 
     def joined(hashes: Column) -> Column:
         count = F.greatest(F.size(hashes) - SHINGLE + 1, F.lit(0))
         return F.transform(F.arrays_zip(*(F.slice(hashes, k + 1, count) for k in range(SHINGLE))), lambda s: F.xxhash64(s))
 
     # As the only element of an array, the words are computed once however often they are used.
-    once = F.array(F.transform(words, lambda w: F.xxhash64(w)))
+    once = F.array(F.transform(_words(text), lambda w: F.xxhash64(w)))
     return rows.withColumn("shingles", F.transform(once, joined)[0])
 
 
@@ -63,14 +79,19 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, containmen
     """
     spark = docs.sparkSession
     named = _shingles(spark.createDataFrame(list(notices.items()) or [("", "")], "license string, text string"), F.col("text"))
-    named = named.select("license", F.array_distinct("shingles").alias("shingles")).where(F.size("shingles") > 0)
+    named = named.select("license", _words(F.col("text")).alias("words"), F.array_distinct("shingles").alias("shingles"))
+    named = named.where(F.size("shingles") > 0)
     # As many rows as the notices given.
-    known = {r["license"]: r["shingles"] for r in named.collect()}
+    rows = named.collect()
+    known = {r["license"]: r["shingles"] for r in rows}
+    needed = {_needed_word(r["words"], containment) for r in rows}
     if not known:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0).alias("first_word"), F.lit(0.0).alias("containment")).limit(0)
     wanted = F.array(*(F.lit(s) for s in sorted({s for x in known.values() for s in x})))
-    # A text without any shingle of a notice can't hold one.
-    rows = _shingles(docs.select("doc_id", F.col("text").cast("string").alias("text")), F.col("text")).drop("text")
+    # A text without a word that a notice needs, or without any of its shingles, can't hold it.
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    rows = rows.where(reduce(or_, (F.lower("text").contains(w) for w in sorted(needed))))
+    rows = _shingles(rows, F.col("text")).drop("text")
     rows = saved(rows.where(F.arrays_overlap("shingles", wanted)), "texts-with-notices")
     stretches = []
     for size in sorted({len(x) for x in known.values()}):
