@@ -34,11 +34,23 @@ def approx_users_by_state_day(posts: DataFrame, lg_k: int = HLL_LG_K) -> DataFra
 
 
 def user_sketches_by_state_day(posts: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """The stored form: one mergeable sketch per claim, state and day."""
+    """The stored form: one mergeable sketch of the accounts per claim, state and day."""
     return (
         posts.filter(has_day() & has_state())
         .groupBy("topic", "posted_time", "location")
-        .agg(F.count(F.lit(1)).alias("n_posts"), F.hll_sketch_agg(F.col("user_id"), lg_k).alias("users_sketch"))
+        .agg(F.hll_sketch_agg(F.col("user_id"), lg_k).alias("users_sketch"))
+    )
+
+
+def merge_user_sketches(stored: DataFrame, posts: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Stored sketches with more posts counted in.
+
+    An account counts once, so posts that were merged before change nothing.
+    """
+    return (
+        stored.unionByName(user_sketches_by_state_day(posts, lg_k))
+        .groupBy("topic", "posted_time", "location")
+        .agg(F.hll_union_agg("users_sketch").alias("users_sketch"))
     )
 
 

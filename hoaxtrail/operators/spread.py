@@ -145,12 +145,12 @@ def hashtag_cooccurrence(posts: DataFrame) -> DataFrame:
 
 def top_author_share(posts: DataFrame) -> DataFrame:
     """Each claim's account with most posts (ties: smallest id) and its share."""
-    per_user = posts.groupBy("topic", "user_id").agg(F.count(F.lit(1)).alias("top_posts"))
-    totals = per_user.groupBy("topic").agg(F.sum("top_posts").alias("n_posts"))
-    top = top_per_topic(per_user, 1, [F.col("top_posts").desc(), F.col("user_id").asc()])
+    per_user = posts.groupBy("topic", "user_id").agg(F.count(F.lit(1)).alias("posts"))
+    first = F.min(F.struct((-F.col("posts")).alias("order"), "user_id", "posts")).alias("top")
     return (
-        top.join(totals, "topic")
-        .select("topic", "n_posts", F.col("user_id").alias("top_user_id"), "top_posts")
+        per_user.groupBy("topic")
+        .agg(F.sum("posts").alias("n_posts"), first)
+        .select("topic", "n_posts", F.col("top.user_id").alias("top_user_id"), F.col("top.posts").alias("top_posts"))
         .withColumn("share", F.col("top_posts") / F.col("n_posts"))
     )
 
@@ -355,7 +355,6 @@ def claim_language_mix(posts: DataFrame) -> DataFrame:
     counts = posts.groupBy("topic", "lang").agg(
         F.count(F.lit(1)).alias("n_posts"), F.count_distinct("user_id").alias("n_users")
     )
-    totals = counts.groupBy("topic").agg(F.sum("n_posts").alias("_total"))
-    return counts.join(totals, "topic").select(
-        "topic", "lang", "n_posts", "n_users", (F.col("n_posts") / F.col("_total")).alias("share")
-    )
+    # A claim has at most one row for each language here.
+    total = F.sum("n_posts").over(Window.partitionBy("topic"))
+    return counts.select("topic", "lang", "n_posts", "n_users", (F.col("n_posts") / total).alias("share"))
