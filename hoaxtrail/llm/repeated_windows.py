@@ -13,9 +13,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoaxtrail.llm.exact_dedup import text_digest
 from hoaxtrail.llm.steps import saved
 from hoaxtrail.llm.word_arrays import Words, mix, slices
 
@@ -31,6 +32,22 @@ def with_id(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.col("text").cast("string"))
 
 
+def in_order(docs: DataFrame, name: str) -> DataFrame:
+    """(id, doc_id, text) of each row, with ids that number the documents in order of doc_id, null first.
+
+    Rows with the same doc_id and equal texts are one document. All others are
+    documents of their own, every row with a null doc_id among them; those of
+    one doc_id are in order of their texts' digests. ``name`` names the written
+    copy that keeps the numbers stable.
+    """
+    document = ["doc_id", "_digest", "_row"]
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = rows.withColumn("_digest", text_digest(F.col("text")))
+    rows = rows.withColumn("_row", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+    rows = rows.repartitionByRange(*document).sortWithinPartitions(*document).withColumn("_place", F.monotonically_increasing_id())
+    return saved(rows.select(F.min("_place").over(Window.partitionBy(*document)).alias("id"), "doc_id", "text"), name)
+
+
 def _changes(*columns: np.ndarray) -> np.ndarray:
     """Whether a row differs from the one before in any column."""
     out = np.ones(len(columns[0]), bool)
@@ -50,7 +67,7 @@ def _keyed(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> pa.RecordBatc
     size = np.diff(np.r_[first, len(key)])
     role = np.full(len(key), _LATER)
     role[first] = np.where(size > 1, _FIRST, _SINGLE)
-    # Rows with one doc_id are one document: the same place again isn't a later one.
+    # Rows with one id are one document: the same place again isn't a later one.
     there = (doc != np.repeat(doc[first], size)) | (start != np.repeat(start[first], size)) | (role != _LATER)
     deal = np.where(role == _LATER, mix(key + start.astype(np.uint64) + doc.astype(np.uint64)), key).view(np.int64)
     return pa.RecordBatch.from_arrays([pa.array(x[there]) for x in (deal, doc, start * 4 + role)], ["deal", "id", "at"])
@@ -92,7 +109,7 @@ def repeated_windows(
 ) -> DataFrame:
     """(id, windows): for each document that has any, the windows of ``window`` words that occur more than once.
 
-    ``docs`` comes from ``with_id``. ``places(words, begin)`` chooses, among the words ``begin`` that have
+    ``docs`` comes from ``in_order``. ``places(words, begin)`` chooses, among the words ``begin`` that have
     ``anchor`` words of their text ahead, the anchors. An anchor must lie
     wholly in its windows. ``windows`` holds start * 2 + 1 for a window whose
     words also start earlier (in a smaller id, or further up in the same

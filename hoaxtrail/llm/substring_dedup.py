@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoaxtrail.llm.repeated_windows import NO_ID, covered, listed, repeated_windows, with_id
+from hoaxtrail.llm.repeated_windows import covered, in_order, listed, repeated_windows
 from hoaxtrail.llm.word_arrays import Words, slices
 
 WINDOW = 20
@@ -39,10 +39,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, with_text: b
     space and 0x09-0x0D, and are compared unchanged. kept_text holds the kept
     words joined by single spaces (null unless ``with_text``), kept_sha256 its
     SHA-256. A null or empty text has no words. A null doc_id counts as the
-    smallest; rows with equal doc_id count as one document, so repeated rows
-    don't remove each other's words.
+    smallest. Rows with the same doc_id and equal texts are one document, so
+    they don't remove each other's words; different texts of one doc_id, and
+    all rows with a null one, are documents of their own.
     """
-    docs = with_id(docs)
+    docs = in_order(docs, "passage-documents")
     found = repeated_windows(docs, window, window - PERIOD + 1, _on_cover, "passages")
     later = found.select("id", F.filter("windows", lambda w: w % 2 == 1).alias("windows")).where(F.size("windows") > 0)
 
@@ -65,10 +66,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, with_text: b
                 ends = np.cumsum(sizes)
                 texts = [data[e - n : e] for e, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
                 count = np.diff(words.first)
-                ids = np.asarray(part["id"])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids, mask=ids == NO_ID),
+                        part["doc_id"],
                         pa.array(count),
                         pa.array(count - np.bincount(home, minlength=len(part))),
                         pa.array([hashlib.sha256(t).hexdigest() for t in texts]),

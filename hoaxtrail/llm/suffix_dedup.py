@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hoaxtrail.llm.repeated_windows import NO_ID, listed, repeated_windows, with_id
+from hoaxtrail.llm.repeated_windows import in_order, listed, repeated_windows
 from hoaxtrail.llm.word_arrays import Words
 
 PASSAGE = 50
@@ -41,10 +41,11 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     document or the same one, is in a span; spans that touch are one.
     n_repeated_earlier counts the span's words that also occur in a smaller
     doc_id or further up: those may be removed, leaving one copy. Null, empty
-    and short texts have no spans. A null doc_id counts as the smallest; rows
-    with equal doc_id count as one document.
+    and short texts have no spans. A null doc_id counts as the smallest. Rows
+    with the same doc_id and equal texts are one document; different texts of
+    one doc_id, and all rows with a null one, are documents of their own.
     """
-    docs = with_id(docs)
+    docs = in_order(docs, "span-documents")
     found = repeated_windows(docs, passage, passage - NEIGHBOURS + 1, _minimisers, "suffixes")
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,10 +61,9 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
             at, home, begin = np.flatnonzero(later), row[later], start[later]
             before[at[1:]] = np.where(home[1:] == home[:-1], begin[:-1], -passage)
             gain = np.where(later, np.minimum(start - before, passage), 0)
-            ids = np.asarray(batch["id"])[row[span]]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(ids, mask=ids == NO_ID),
+                    batch["doc_id"].take(pa.array(row[span])),
                     pa.array(start[span]),
                     pa.array(start[last] - start[span] + passage),
                     pa.array(np.add.reduceat(gain, span) if len(span) else gain),
@@ -71,5 +71,5 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
                 ["doc_id", "start_word", "n_words", "n_repeated_earlier"],
             )
 
-    return found.mapInArrow(spans, _SPANS)
+    return found.join(docs.select("id", "doc_id").distinct(), "id").mapInArrow(spans, _SPANS)
 

@@ -61,3 +61,20 @@ def test_repeated_rows_and_empty_table(spark):
     assert sorted((r["doc_id"], r["n_removed"]) for r in remove_repeated_passages(rows).collect()) == [(1, 0)] * 3 + [(2, 80)]
     assert {r["doc_id"] for r in repeated_passages(rows).collect()} == {1, 2}
     assert remove_repeated_passages(rows.limit(0)).count() == repeated_passages(rows.limit(0)).count() == 0
+
+
+def test_texts_without_an_id_of_their_own(spark):
+    def run(name, n):
+        return [f"{name}{k}" for k in range(n)]
+
+    shared = run("s", 60)
+    texts = [shared + run("a", 5), shared + run("b", 90), run("c", 30) + shared, run("d", 70), run("d", 70), run("e", 3)]
+    for ids in ([None] * 6, [7, 7, 7, None, None, 7]):
+        rows = spark.createDataFrame([(i, " ".join(t)) for i, t in zip(ids, texts, strict=True)], "doc_id long, text string")
+        result = remove_repeated_passages(rows).collect()
+        assert sorted(r["n_words"] for r in result) == sorted(map(len, texts))
+        # One copy of each passage stays, and all that stands beside it.
+        assert sorted(w for r in result for w in r["kept_text"].split()) == sorted({w for t in texts for w in t})
+        assert sorted((r["doc_id"] or 0) for r in result) == sorted(i or 0 for i in ids)
+        spans = sorted((r["start_word"], r["n_words"], r["n_repeated_earlier"] > 0) for r in repeated_passages(rows).collect())
+        assert [s[:2] for s in spans] == [(0, 60), (0, 60), (0, 70), (0, 70), (30, 60)] and sum(s[2] for s in spans) == 3
