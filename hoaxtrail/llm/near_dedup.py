@@ -6,10 +6,11 @@ each chunk is indexed five times, each time without one of its values, and
 every such pair shares a key. Texts with a Jaccard similarity of 0.85 share
 none with a probability of 4 in a million.
 
-Keys shared by many texts never give all pairs. Every text is compared with
-its key's hub, the text that shares most keys, on the full shingle sets. Of
-texts near a hub but not linked with it, only those that share a change
-against the hub can be linked with each other, and only they are compared.
+Texts that share a key are compared with its hub, the text that shares most
+keys, on the full shingle sets. Of texts near a hub but not linked with it,
+only those that share a change against the hub can be linked with each other,
+and only they are compared. Texts far from the hub get further hubs, until
+every text of the key is near one or has been one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -32,8 +33,10 @@ SHINGLE = 5
 CHUNKS, VALUES = 7, 5
 #: Percent of the union that linked sets share.
 SIMILARITY = 85
-#: Below this similarity with a hub (percent), two texts linked with each other have closer hubs.
+#: A text less similar to all its key's hubs (percent) is compared with further ones.
 NEAR_HUB = 70
+#: How many times as many hubs a key gets in each round.
+MORE_HUBS = 8
 #: Tasks over which a hub's texts are dealt.
 HUB_PARTS = 16
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, CHUNKS * VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,8 +108,8 @@ def content_of(texts: pa.Array) -> pa.Array:
 _COMPARED = "hub binary, doc binary, shared long, n_hub long, n_doc long, added array<long>, removed array<long>"
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each text with the hub that comes before it."""
+def _compare(batches: Iterator[pa.RecordBatch], changes_from: int) -> Iterator[pa.RecordBatch]:
+    """Compare each text with the hub that comes before it; changes are listed from a similarity of ``changes_from`` percent on."""
     hub = np.zeros(0, np.uint64)
     for batch in batches:
         for part in slices(batch):
@@ -120,7 +123,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 same = hub[np.minimum(np.searchsorted(hub, doc), len(hub) - 1)] == doc
                 shared = int(same.sum())
                 union = len(hub) + len(doc) - shared
-                changed = 100 * shared >= NEAR_HUB * union
+                changed = 100 * shared >= changes_from * union
                 added = doc[~same] if changed else doc[:0]
                 removed = np.setdiff1d(hub, doc, assume_unique=True) if changed else doc[:0]
                 rows.append((i, shared, len(hub), len(doc), added.view(np.int64), removed.view(np.int64)))
@@ -134,14 +137,43 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, name: str) -> DataFrame:
+def _compared(pairs: DataFrame, texts: DataFrame, name: str, changes_from: int = 0) -> DataFrame:
     """Similarity and differences of the pairs (hub, doc), from the full sets of ``texts`` (content, text)."""
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(HUB_PARTS)))
     docs = pairs.join(texts.withColumnRenamed("content", "doc"), "doc").select("hub", "part", F.lit(True).alias("member"), "doc", "text")
     hubs = pairs.select("hub", "part").distinct().join(texts.withColumnRenamed("content", "hub"), "hub")
     rows = docs.union(hubs.select("hub", "part", F.lit(False), "hub", "text"))
     rows = rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "member")
-    return saved(rows.mapInArrow(_compare, _COMPARED), name)
+    return saved(rows.mapInArrow(lambda batches: _compare(batches, changes_from), _COMPARED), name)
+
+
+def _near_hubs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare the texts of each key with hubs until each is near one; ``members`` has the columns key, content and reach.
+
+    Of two linked texts of a key, take the first that comes near a hub. The
+    other is then at most a link further away (Jaccard distances obey the
+    triangle inequality), so the changes of both are listed.
+    """
+    changes_from = NEAR_HUB - (100 - SIMILARITY)
+    compared, hubs_each = None, 1
+    while True:
+        part = F.pmod(F.xxhash64("content", F.lit(hubs_each)), F.lit(hubs_each))
+        hubs = members.groupBy("key", part.alias("part")).agg(F.max(F.struct("reach", "content")).alias("hub"), F.count(F.lit(1)).alias("texts"))
+        hubs = hubs.groupBy("key").agg(F.collect_list("hub.content").alias("hubs"), F.sum("texts").alias("texts")).where("texts > 1")
+        members = saved(join_groups(members, saved(hubs, "hubs"), "key", "texts", F.col("content")).drop("texts"), "hub-members")
+        # Two hubs are compared once.
+        others = F.filter("hubs", lambda h: (h > F.col("content")) | ~F.array_contains("hubs", F.col("content")))
+        pairs = members.select(F.explode(others).alias("hub"), F.col("content").alias("doc")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared.select("hub", "doc"), ["hub", "doc"], "left_anti")
+        new = _compared(saved(pairs, "hub-pairs"), texts, "hub-comparisons", changes_from)
+        compared = new if compared is None else compared.union(new)
+        near = compared.where(_similar(NEAR_HUB)).groupBy(F.col("doc").alias("content")).agg(F.collect_list("hub").alias("near"))
+        far = ~F.array_contains("hubs", F.col("content")) & ~F.coalesce(F.arrays_overlap("hubs", "near"), F.lit(False))
+        members = saved(members.join(near, "content", "left").where(far).select("key", "content", "reach"), "far-members")
+        if members.isEmpty():
+            return compared
+        hubs_each *= MORE_HUBS
 
 
 def _centres(compared: DataFrame) -> DataFrame:
@@ -199,8 +231,12 @@ def _candidates(compared: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _linked():
-    return F.lit(100) * F.col("shared") >= F.lit(SIMILARITY) * (F.col("n_hub") + F.col("n_doc") - F.col("shared"))
+def _similar(percent: int) -> Column:
+    return F.lit(100) * F.col("shared") >= F.lit(percent) * (F.col("n_hub") + F.col("n_doc") - F.col("shared"))
+
+
+def _linked() -> Column:
+    return _similar(SIMILARITY)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -224,19 +260,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = saved(keys.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "shared-keys")
     members = saved(join_groups(keys, shared, "key", "texts", F.col("content")), "key-members")
     reach = members.groupBy("content").agg(F.sum("texts").alias("reach"))
-    hubs = saved(
-        members.join(reach, "content")
-        .groupBy("key")
-        .agg(F.max(F.struct("reach", "content")).alias("hub"), F.count(F.lit(1)).alias("texts")),
-        "hubs",
-    )
-    pairs = join_groups(members.drop("texts"), hubs, "key", "texts", F.col("content"))
-    pairs = saved(pairs.select(F.col("hub.content").alias("hub"), F.col("content").alias("doc")).where("hub != doc").distinct(), "hub-pairs")
     texts = docs.withColumn("content", content_of("text")).join(
         members.select("content").distinct().join(sets, "content").select("content", "id"), ["content", "id"], "left_semi"
     )
     texts = saved(texts.select("content", "text"), "compared-texts")
-    compared = _compared(pairs, texts, "hub-comparisons")
+    compared = _near_hubs(members.drop("texts").join(reach, "content"), texts)
     centred = _compared(_centres(compared), texts, "centre-comparisons")
     more = _compared(_candidates(centred), texts, "other-comparisons")
     links = compared.union(centred).union(more).where(_linked()).select(F.col("hub").alias("src"), F.col("doc").alias("dst"))

@@ -69,3 +69,21 @@ def test_null_ids_and_empty_table(spark):
     df = spark.createDataFrame([(None, "a b c d e f", "", 0), (3, "A b c d e f", "", 0), (4, None, None, None)], SCHEMA)
     assert {(r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates(df).collect()} == {(None, None, True), (3, None, False), (4, 4, True)}
     assert near_duplicates(df.limit(0)).count() == drop_near_duplicates(df.limit(0)).count() == 0
+
+
+def test_pairs_far_from_the_text_that_shares_most_keys(spark):
+    rng = random.Random(3)
+    template = [f"t{k}" for k in range(200)]
+
+    def own(n):
+        return [f"o{rng.randrange(10**9)}" for _ in range(n)]
+
+    # All texts share a template, but only those of a pair are linked.
+    texts = [template + own(48) for _ in range(150)]
+    for _ in range(150):
+        pair = template + own(60)
+        texts += [pair + own(18), pair + own(18)]
+    rows = [(i, " ".join(t), "", 0) for i, t in enumerate(texts)]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == groups([r[:2] for r in rows])
+    assert sum(d != c for d, (_, c) in got.items()) == 150
