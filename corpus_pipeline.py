@@ -14,6 +14,9 @@ from hoaxtrail.llm import decontamination, exact_dedup, near_dedup, packing, qua
 from hoaxtrail.llm.steps import saved
 from hoaxtrail.sources.tables import read_table
 
+#: Percent of their shingles that near copies share.
+NEAR_COPY = 80
+
 
 def drop_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier, fitted on these documents, takes for good."""
@@ -27,7 +30,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(docs, NEAR_COPY)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

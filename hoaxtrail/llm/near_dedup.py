@@ -1,10 +1,11 @@
 """Near duplicates by a multi-index Hamming join of MinHash signatures.
 
-A signature has 35 values of 16 bits in 7 chunks of 5. If two signatures
-differ in at most 13 values, some chunk differs in at most one (pigeonhole). So
-each chunk is indexed five times, each time without one of its values, and
-every such pair shares a key. Texts with a Jaccard similarity of 0.85 share
-none with a probability of 4 in a million.
+A signature has chunks of 5 values of 16 bits. If two signatures of n chunks
+differ in less than 2n values, some chunk differs in at most one (pigeonhole).
+So each chunk is indexed five times, each time without one of its values, and
+every such pair shares a key. There are as many chunks as it takes for texts of
+the least similarity to share none at most 4 times in a million: 7 for a
+Jaccard similarity of 0.85, 10 for 0.8.
 
 Texts that share a key are compared with its hub, the text that shares most
 keys, on the full shingle sets. Of texts near a hub but not linked with it,
@@ -15,6 +16,7 @@ every text of the key is near one or has been one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +32,10 @@ from hoaxtrail.llm.word_arrays import Words, mix, slices
 from hoaxtrail.operators.graph import components
 
 SHINGLE = 5
-CHUNKS, VALUES = 7, 5
-#: Percent of the union that linked sets share.
+VALUES = 5
+#: How often two texts of the least similarity may share no key.
+MISS = 4e-6
+#: Percent of the union that linked sets share, unless another one is given.
 SIMILARITY = 85
 #: A text less similar to all its key's hubs (percent) is compared with further ones.
 NEAR_HUB = 70
@@ -39,7 +43,13 @@ NEAR_HUB = 70
 MORE_HUBS = 8
 #: Tasks over which a hub's texts are dealt.
 HUB_PARTS = 16
-_FACTORS = np.random.default_rng(7).integers(1, 2**63, CHUNKS * VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _chunks(similarity: int) -> int:
+    """Chunks of a signature for texts that share ``similarity`` percent."""
+    same = similarity / 100
+    found = same**VALUES + VALUES * same ** (VALUES - 1) * (1 - same)
+    return 1 if found >= 1 else math.ceil(math.log(MISS) / math.log(1 - found))
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +82,13 @@ def _contents(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pc.if_else(pa.array(np.diff(bounds) > 0), values, pa.scalar(None, pa.binary()))
 
 
-def _keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _keys(hashes: np.ndarray, bounds: np.ndarray, chunks: int) -> np.ndarray:
     """The index keys of each non-empty set."""
+    factors = np.random.default_rng(7).integers(1, 2**63, chunks * VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     begin = bounds[:-1][np.diff(bounds) > 0]
-    lowest = np.stack([mix(np.minimum.reduceat(hashes * f, begin)) for f in _FACTORS], 1) & np.uint64(0xFFFF)
+    lowest = np.stack([mix(np.minimum.reduceat(hashes * f, begin)) for f in factors], 1) & np.uint64(0xFFFF)
     out = []
-    for chunk in range(CHUNKS):
+    for chunk in range(chunks):
         for left_out in range(VALUES):
             used = [chunk * VALUES + v for v in range(VALUES) if v != left_out]
             packed = sum(lowest[:, c] << np.uint64(16 * i) for i, c in enumerate(used))
@@ -85,12 +96,12 @@ def _keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack(out, 1).view(np.int64)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], chunks: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             hashes, bounds = shingle_sets(part["text"])
             size = np.diff(bounds)
-            keys = _keys(hashes, bounds) if len(hashes) else np.zeros((0, CHUNKS * VALUES), np.int64)
+            keys = _keys(hashes, bounds, chunks) if len(hashes) else np.zeros((0, chunks * VALUES), np.int64)
             ends = np.r_[0, np.cumsum((size > 0) * keys.shape[1])]
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel()))
             yield pa.RecordBatch.from_arrays(
@@ -147,14 +158,14 @@ def _compared(pairs: DataFrame, texts: DataFrame, name: str, changes_from: int =
     return saved(rows.mapInArrow(lambda batches: _compare(batches, changes_from), _COMPARED), name)
 
 
-def _near_hubs(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _near_hubs(members: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     """Compare the texts of each key with hubs until each is near one; ``members`` has the columns key, content and reach.
 
     Of two linked texts of a key, take the first that comes near a hub. The
     other is then at most a link further away (Jaccard distances obey the
     triangle inequality), so the changes of both are listed.
     """
-    changes_from = NEAR_HUB - (100 - SIMILARITY)
+    changes_from = NEAR_HUB - (100 - similarity)
     compared, hubs_each = None, 1
     while True:
         part = F.pmod(F.xxhash64("content", F.lit(hubs_each)), F.lit(hubs_each))
@@ -201,18 +212,18 @@ def _centres(compared: DataFrame) -> DataFrame:
     return pairs.where("centre != doc").distinct().select(F.col("centre").alias("hub"), "doc")
 
 
-def _candidates(compared: DataFrame) -> DataFrame:
+def _candidates(compared: DataFrame, similarity: int) -> DataFrame:
     """Pairs near one hub that may be linked although one of them is not linked with the hub.
 
     Two such texts share an added shingle; or one has lost shingles on
     balance, at least as many as the other lacks for a link with the hub, and
     both have lost some of the same.
     """
-    share = SIMILARITY / 100
+    share = similarity / 100
     changes = compared.where("size(added) + size(removed) > 0").select(
         "hub",
         "doc",
-        (~_linked()).alias("apart"),
+        (~_similar(similarity)).alias("apart"),
         (F.size("removed") - F.size("added")).alias("lost"),
         (F.col("n_hub") + F.size("added") - F.col("shared") / share).alias("lacks"),
         F.explode(
@@ -235,21 +246,18 @@ def _similar(percent: int) -> Column:
     return F.lit(100) * F.col("shared") >= F.lit(percent) * (F.col("n_hub") + F.col("n_doc") - F.col("shared"))
 
 
-def _linked() -> Column:
-    return _similar(SIMILARITY)
-
-
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each document.
 
     Documents are linked when the sets of their five-word shingles have a
-    Jaccard similarity of 0.85 or more; component_id is the smallest doc_id
+    Jaccard similarity of ``similarity`` percent or more; component_id is the smallest doc_id
     that links reach, and that document is kept. A text without words is
     linked with nothing and kept. A null doc_id counts as the smallest. Rows
     with the same doc_id and equal sets are one document.
     """
     docs = with_id(docs)
-    sketches = saved(docs.mapInArrow(_sketch, "id long, n_shingles long, content binary, keys array<long>"), "sketches")
+    chunks = _chunks(similarity)
+    sketches = saved(docs.mapInArrow(lambda batches: _sketch(batches, chunks), "id long, n_shingles long, content binary, keys array<long>"), "sketches")
     sets = saved(
         sketches.where("n_shingles > 0")
         .groupBy("content")
@@ -264,10 +272,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         members.select("content").distinct().join(sets, "content").select("content", "id"), ["content", "id"], "left_semi"
     )
     texts = saved(texts.select("content", "text"), "compared-texts")
-    compared = _near_hubs(members.drop("texts").join(reach, "content"), texts)
+    compared = _near_hubs(members.drop("texts").join(reach, "content"), texts, similarity)
     centred = _compared(_centres(compared), texts, "centre-comparisons")
-    more = _compared(_candidates(centred), texts, "other-comparisons")
-    links = compared.union(centred).union(more).where(_linked()).select(F.col("hub").alias("src"), F.col("doc").alias("dst"))
+    more = _compared(_candidates(centred, similarity), texts, "other-comparisons")
+    links = compared.union(centred).union(more).where(_similar(similarity)).select(F.col("hub").alias("src"), F.col("doc").alias("dst"))
     labels = components(links).withColumnRenamed("node", "content")
     sets = saved(sets.select("content", "id", "copies").join(labels, "content", "left"), "labelled-sets")
     linked = sets.where("label is not null")
@@ -288,9 +296,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """One document of each group of near duplicates; columns as given."""
-    kept = near_duplicates(docs).where("kept and content is not null")
+    kept = near_duplicates(docs, similarity).where("kept and content is not null")
     kept = kept.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "content").distinct().withColumn("one", F.lit(True))
     rows = docs.select(
         F.struct("*").alias("doc"), F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("id"), content_of(docs["text"]).alias("content")

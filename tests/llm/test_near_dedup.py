@@ -3,6 +3,7 @@
 import random
 import re
 
+import corpus_pipeline
 from hoaxtrail.llm.near_dedup import drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, content string, one int"
@@ -87,3 +88,12 @@ def test_pairs_far_from_the_text_that_shares_most_keys(spark):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == groups([r[:2] for r in rows])
     assert sum(d != c for d, (_, c) in got.items()) == 150
+
+
+def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
+    words = [f"w{k}" for k in range(104)]
+    texts = [words, [*words[:94], *(f"x{k}" for k in range(10))], [*words[:84], *(f"y{k}" for k in range(20))]]
+    df = spark.createDataFrame([(i, " ".join(t), "", 0) for i, t in enumerate(texts)], SCHEMA)
+    # Of 100 shingles, the first two texts share 90 (0.82 of the union); the third shares 80 with each (0.67).
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, df, "").collect()) == [0, 2]
+    assert drop_near_duplicates(df).count() == 3
