@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hoaxtrail.llm.word_arrays import Words, slices
 
-#: Documents, chosen by a hash of their text, on which the scorer is trained.
+#: Most texts, chosen by their hash, on which the scorer is trained.
 TRAINING_DOCUMENTS = 5000
 FEATURES = 4096
 #: Texts whose dense features a task computes at once.
@@ -144,7 +144,11 @@ def fit_scorer(x: np.ndarray, good: np.ndarray, steps: int = 300, decay: float =
 
 
 def fit_quality_model(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> QualityModel:
-    """Learn from all documents' votes; the scorer is fitted on about ``training_documents`` of them."""
+    """Learn from all documents' votes; the scorer is fitted on at most ``training_documents`` different texts.
+
+    Each of these counts once, however many copies it has, so no group of equal
+    texts outweighs the others. Null texts teach nothing.
+    """
 
     @F.arrow_udf("int")
     def pattern(texts: pa.Array) -> pa.Array:
@@ -152,13 +156,14 @@ def fit_quality_model(docs: DataFrame, training_documents: int = TRAINING_DOCUME
         return pa.array(np.concatenate([*parts, np.zeros(0, np.int32)]))
 
     text = F.col("text").cast("string")
+    docs = docs.select(text.alias("text"), F.xxhash64(text).alias("hash")).where("text is not null")
     # At most 3**6 patterns.
     counts = {r[0]: r[1] for r in docs.groupBy(pattern(text).alias("pattern")).count().collect()}
     if not counts:
         return QualityModel(np.zeros(FEATURES, np.float32), 1.0)
     good = estimate_labels(counts)
-    share = min(1.0, training_documents / sum(counts.values()))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))
+    last = docs.select("hash").distinct().orderBy("hash").limit(training_documents).agg(F.max("hash")).first()[0]
+    chosen = docs.where(F.col("hash") <= last).groupBy("hash").agg(F.first("text").alias("text"))
 
     @F.arrow_udf("array<float>")
     def vector(texts: pa.Array) -> pa.Array:
@@ -166,6 +171,6 @@ def fit_quality_model(docs: DataFrame, training_documents: int = TRAINING_DOCUME
         flat = np.concatenate([*x, np.zeros((0, FEATURES), np.float32)])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * FEATURES, pa.int32()), pa.array(flat.ravel()))
 
-    rows = docs.where(chosen).select(pattern(text).alias("pattern"), vector(text).alias("x")).toArrow()
+    rows = chosen.select(pattern(text).alias("pattern"), vector(text).alias("x")).toArrow()
     x = np.asarray(pc.list_flatten(rows["x"].combine_chunks())).reshape(-1, FEATURES)
     return fit_scorer(x, np.array([good[p] for p in rows["pattern"].to_pylist()]))

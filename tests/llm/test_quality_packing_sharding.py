@@ -29,6 +29,19 @@ def test_quality_of_odd_and_missing_rows(spark):
     assert empty.select(quality.fit_quality_model(empty).score(F.col("text"))).count() == 0
 
 
+def test_quality_is_learned_from_a_bounded_number_of_different_texts(spark, monkeypatch):
+    sizes = []
+    fit = quality.fit_scorer
+    monkeypatch.setattr(quality, "fit_scorer", lambda x, good: sizes.append(len(x)) or fit(x, good))
+    texts = [t for _, t, *_ in corpus() if t is not None]
+    plain = spark.createDataFrame([(t,) for t in texts], "text string")
+    crowded = spark.createDataFrame([(t,) for t in texts + [None] * 500 + texts[-1:] * 3], "text string")
+    quality.fit_quality_model(plain)
+    quality.fit_quality_model(crowded)
+    quality.fit_quality_model(crowded, training_documents=20)
+    assert sizes == [len(set(texts))] * 2 + [20]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_planned_sequences_are_filled_without_gaps_or_overlaps(seed):
     rng = np.random.default_rng(seed)
