@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -251,17 +251,18 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
     Documents are linked when the sets of their five-word shingles have a
     Jaccard similarity of ``similarity`` percent or more; component_id is the smallest doc_id
-    that links reach, and that document is kept. A text without words is
-    linked with nothing and kept. A null doc_id counts as the smallest. Rows
-    with the same doc_id and equal sets are one document.
+    that links reach, and one row with that doc_id is kept. A text without words
+    is linked with nothing and kept. A null doc_id counts as the smallest.
     """
     docs = with_id(docs)
     chunks = _chunks(similarity)
-    sketches = saved(docs.mapInArrow(lambda batches: _sketch(batches, chunks), "id long, n_shingles long, content binary, keys array<long>"), "sketches")
+    sketches = docs.mapInArrow(lambda batches: _sketch(batches, chunks), "id long, n_shingles long, content binary, keys array<long>")
+    sketches = saved(sketches.withColumn("row", F.monotonically_increasing_id()), "sketches")
     sets = saved(
         sketches.where("n_shingles > 0")
         .groupBy("content")
-        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys"), F.first("n_shingles").alias("n")),
+        .agg(F.min(F.struct("id", "row")).alias("keep"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys"))
+        .withColumn("id", F.col("keep.id")),
         "shingle-sets",
     )
     keys = sets.select("content", F.explode("keys").alias("key"))
@@ -277,21 +278,22 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     more = _compared(_candidates(centred, similarity), texts, "other-comparisons")
     links = compared.union(centred).union(more).where(_similar(similarity)).select(F.col("hub").alias("src"), F.col("doc").alias("dst"))
     labels = components(links).withColumnRenamed("node", "content")
-    sets = saved(sets.select("content", "id", "copies").join(labels, "content", "left"), "labelled-sets")
+    sets = saved(sets.select("content", "keep", "copies").join(labels, "content", "left"), "labelled-sets")
     linked = sets.where("label is not null")
-    lowest = saved(linked.groupBy("label").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("texts")), "lowest-ids")
-    groups = join_groups(linked, lowest, "label", "texts", F.col("content")).select("content", "copies", "component_id")
-    groups = groups.union(sets.where("label is null").select("content", "copies", "id"))
+    lowest = saved(linked.groupBy("label").agg(F.min("keep").alias("keep"), F.count(F.lit(1)).alias("texts")), "lowest-ids")
+    groups = join_groups(linked.drop("keep"), lowest, "label", "texts", F.col("content")).select("content", "copies", "keep")
+    groups = groups.union(sets.where("label is null").select("content", "copies", "keep"))
     named = join_groups(
-        sketches.where("n_shingles > 0").select("id", "n_shingles", "content"), saved(groups, "near-groups"), "content", "copies", F.col("id")
+        sketches.where("n_shingles > 0").drop("keys"), saved(groups, "near-groups"), "content", "copies", F.col("id")
     )
-    wordless = sketches.where("n_shingles = 0").select("id", "n_shingles", "content", F.col("id").alias("component_id"))
-    named = named.select("id", "n_shingles", "content", "component_id").union(wordless)
+    wordless = sketches.where("n_shingles = 0").select("id", "n_shingles", "content", F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    kept = (F.col("row") == F.col("keep.row")).alias("kept")
+    named = named.select("id", "n_shingles", "content", F.col("keep.id").alias("component_id"), kept).union(wordless)
     return named.select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
         "n_shingles",
         F.nullif("component_id", F.lit(NO_ID)).alias("component_id"),
-        (F.col("id") == F.col("component_id")).alias("kept"),
+        "kept",
         "content",
     )
 
@@ -303,4 +305,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataF
     rows = docs.select(
         F.struct("*").alias("doc"), F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("id"), content_of(docs["text"]).alias("content")
     )
-    return rows.join(kept, ["id", "content"], "left").where("content is null or one").select("doc.*")
+    rows = rows.join(kept, ["id", "content"], "left").where("content is null or one")
+    # Rows with equal id and content are alike, so any one of them can stay; each text without words stays.
+    rows = rows.withColumn("wordless", F.when(F.col("content").isNull(), F.monotonically_increasing_id()))
+    place = F.row_number().over(Window.partitionBy("id", "content", "wordless").orderBy("wordless"))
+    return rows.withColumn("place", place).where("place = 1").select("doc.*")

@@ -97,3 +97,13 @@ def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
     # Of 100 shingles, the first two texts share 90 (0.82 of the union); the third shares 80 with each (0.67).
     assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, df, "").collect()) == [0, 2]
     assert drop_near_duplicates(df).count() == 3
+
+
+def test_one_row_of_a_group_stays_when_ids_are_missing_or_shared(spark):
+    words = [f"w{k}" for k in range(100)]
+    near = [" ".join([*words, *(f"x{k}" for k in range(n))]) for n in (0, 1, 2)]
+    for doc_id in (None, 1):
+        rows = [(doc_id, t, "", 0) for t in [*near, near[0], None, ""]] + [(5, near[1], "", 0)]
+        df = spark.createDataFrame(rows, SCHEMA)
+        left = drop_near_duplicates(df).collect()
+        assert len(left) == 3 and sum(bool(r["text"]) for r in left) == 1 and {r["doc_id"] for r in left} == {doc_id}
