@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoaxtrail.llm import decontamination, exact_dedup, licenses, near_dedup, packing, quality, sharding, substring_dedup, suffix_dedup
+from hoaxtrail.llm import (
+    decontamination,
+    exact_dedup,
+    licenses,
+    near_dedup,
+    packing,
+    quality,
+    quality_rules,
+    sharding,
+    substring_dedup,
+    suffix_dedup,
+    whitening,
+)
 from hoaxtrail.llm.steps import numbered
 from hoaxtrail.sources.tables import read_table
 
@@ -71,3 +83,15 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice found in a document."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the first 32 principal components, scaled to variance 1, one row for each component."""
+    rows = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's statistics, and whether the quality rules learned from the labels keep it."""
+    docs = read_table(spark, tables_dir, "documents")
+    return quality_rules.apply_quality_rules(docs, quality_rules.fit_quality_rules(docs, read_table(spark, tables_dir, "labels")))
