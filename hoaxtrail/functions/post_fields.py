@@ -56,6 +56,11 @@ def original_id(post: Column) -> Column:
     return post["retweeted_status"]["id_str"]
 
 
+def original_user_id(post: Column) -> Column:
+    """Author of the retweeted post, null for plain posts."""
+    return post["retweeted_status"]["user"]["id_str"]
+
+
 def retweet_count(post: Column) -> Column:
     """The counter as text; missing stays null, it is not 0."""
     return post["retweet_count"]

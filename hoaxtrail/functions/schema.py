@@ -13,7 +13,7 @@ POST_SCHEMA_DDL = (
     "derived: struct<locations: array<struct<country_code: string, "
     "region: string, geo: struct<coordinates: array<string>>>>>>, "
     "entities struct<hashtags: array<string>, urls: string>, "
-    "retweeted_status struct<id_str: string>"
+    "retweeted_status struct<id_str: string, user: struct<id_str: string>>"
 )
 
 # The post table: fourteen nullable strings, in storage order.

@@ -1,6 +1,6 @@
 """Post-level operators: normalized posts, latest versions and delivery checks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoaxtrail.functions.schema import POST_COLUMNS
@@ -26,7 +26,12 @@ def latest_by(rows: DataFrame, key: list[str]) -> DataFrame:
     before the shuffle: each map task sends at most one row per key. Copies of
     one record tie exactly and are identical, so they need no separate pass.
     """
-    w = Window.partitionBy(*key).orderBy(*delivery_order())
+    return newest_of(rows, key, delivery_order())
+
+
+def newest_of(rows: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
+    """The first row of each key in the given order."""
+    w = Window.partitionBy(*key).orderBy(*order)
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -76,20 +81,31 @@ def set_topic(json_text, topic: int):
     return set_topic_column(json_text, F.lit(int(topic)).cast("long"))
 
 
+#: A field "topic" with a plain value, and the comma that parts it from its neighbour.
+_TOPIC = r'"topic"\s*:\s*(?:null|true|false|-?[0-9.eE+-]+|"(?:[^"\\]++|\\.)*+")\s*'
+_TOPIC_FIELD = rf"(?:,\s*{_TOPIC}(?=[,}}])|(?<=\{{)\s*{_TOPIC},?)"
+
+
 def set_topic_column(json_text, topic):
-    """JSON text of an object with field ``topic`` set to a numeric column.
+    """JSON text of an object with field ``topic`` set to a numeric column, as its last field.
 
-    The object is read as ``map<string, variant>``, so every other field
-    keeps its value and type whatever it holds. Variants can't hold an object
-    with a repeated key; such text stays as it is and the topic is added as
-    its last field, which is the one that counts.
+    All other text stays as it is, down to the spelling of numbers. Where the
+    old topic can't be told from the text alone (it is an object, or deeper
+    objects have a topic too), the object is read as ``map<string, variant>``,
+    which keeps values but not their spelling. Variants can't hold an object
+    with a repeated key; such text stays as it is and the last field counts.
     """
-    as_map = F.try_parse_json(json_text).cast("map<string,variant>")
-    without = F.map_filter(as_map, lambda k, v: k != F.lit("topic"))
-    tagged = F.map_concat(without, F.create_map(F.lit("topic"), topic.cast("variant")))
-    last = F.concat(F.regexp_replace(json_text, r"\}\s*$", ',"topic":'), topic.cast("string"), F.lit("}"))
+    last = F.concat(F.lit('"topic":'), topic.cast("string"), F.lit("}"))
+    has_topic = F.array_contains(F.json_object_keys(json_text), "topic")
+    without = F.when(has_topic, F.regexp_replace(json_text, _TOPIC_FIELD, "")).otherwise(json_text)
+    keys = F.json_object_keys(without)
+    plain = ~F.array_contains(keys, "topic") & (~has_topic | (F.regexp_count(json_text, F.lit(r'"topic"\s*:')) == 1))
+    open_text = F.concat(F.regexp_replace(without, r"\}\s*$", ""), F.when(F.size(keys) > 0, ",").otherwise(""))
+    as_map = F.map_filter(F.try_parse_json(json_text).cast("map<string,variant>"), lambda k, v: k != F.lit("topic"))
+    tagged = F.to_json(F.map_concat(as_map, F.create_map(F.lit("topic"), topic.cast("variant"))))
     readable = F.from_json(json_text, "map<string,string>", STRICT_JSON).isNotNull()
-    return F.coalesce(F.to_json(tagged), F.when(readable, last))
+    repeated = F.when(readable, F.concat(F.regexp_replace(json_text, r"\}\s*$", ","), last))
+    return F.when(plain & topic.isNotNull(), F.concat(open_text, last)).otherwise(F.coalesce(tagged, repeated))
 
 
 def duplicate_deliveries(feed: DataFrame) -> DataFrame:

@@ -81,3 +81,47 @@ def retweet_cascades(posts: DataFrame) -> DataFrame:
         .join(collected, ["topic", "original_id"], "left")
         .withColumn("collected", F.coalesce("collected", F.lit(False)))
     )
+
+
+#: Accounts that one task pairs with each other, of those that retweeted an original in one time slot.
+CROWD = 1000
+
+
+def coordinated_retweeters(retweets: DataFrame, seconds: int = 600, crowd: int = CROWD) -> DataFrame:
+    """(user_a, user_b, n_originals): accounts that retweeted the same originals at most ``seconds`` apart.
+
+    ``retweets`` has original_id, user_id and created_utc (whole seconds), one
+    row per retweet. Time is cut into slots of ``seconds``: two retweets in one
+    slot are always near enough, those in neighbouring slots if the last of the
+    one and the first of the other are, all others never. So each account needs
+    one row per original and slot. Where many accounts share a slot, their
+    pairs are dealt over tasks.
+    """
+    instant = F.col("created_utc").cast("long")
+    slots = (
+        retweets.where("original_id is not null and user_id is not null and created_utc is not null")
+        .groupBy("original_id", F.floor(instant / seconds).alias("slot"), "user_id")
+        .agg(F.min(instant).alias("first"), F.max(instant).alias("last"))
+        .checkpoint()
+    )
+    # Each slot meets itself and the one before; the later side is dealt by account, the earlier one copied.
+    parts = slots.groupBy("original_id", "slot").agg(F.ceil(F.count(F.lit(1)) / crowd).cast("int").alias("parts")).where("parts > 1")
+    later = slots.join(parts, ["original_id", "slot"], "left").withColumn(
+        "part", F.pmod(F.xxhash64("user_id"), F.coalesce("parts", F.lit(1))).cast("int")
+    )
+    meets = slots.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1))).join(parts, ["original_id", "slot"], "left")
+    earlier = meets.withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))).select(
+        "original_id", "slot", "part", F.col("user_id").alias("other"), F.col("first").alias("other_first"), F.col("last").alias("other_last")
+    )
+    same_slot = F.floor(F.col("other_first") / seconds) == F.col("slot")
+    near = F.when(same_slot, F.col("user_id") < F.col("other")).otherwise(
+        (F.col("user_id") != F.col("other")) & (F.col("first") - F.col("other_last") <= seconds)
+    )
+    return (
+        later.join(earlier, ["original_id", "slot", "part"])
+        .where(near)
+        .select("original_id", F.least("user_id", "other").alias("user_a"), F.greatest("user_id", "other").alias("user_b"))
+        .distinct()
+        .groupBy("user_a", "user_b")
+        .agg(F.count(F.lit(1)).alias("n_originals"))
+    )

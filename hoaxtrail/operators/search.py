@@ -6,9 +6,8 @@ matches a query when its words include every query word; a query without
 words matches nothing.
 
 Matching many claims at once is an equi-join, not a nested loop: each claim
-picks one anchor word (its longest), posts are exploded to their distinct
-words, the two are joined on the word, and only those candidates are checked
-for full containment.
+picks its rarest words as anchors, posts that have one of them are found by a
+join on the word, and only those candidates are compared in full.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +19,8 @@ from hoaxtrail.operators.posts import set_topic_column
 
 RESPONSE_BODY_DDL = "results array<string>, next string, error struct<message: string>"
 PAGE_KEY = ["search_id", "page_no"]
+#: Scores that fall short by less than this are rounded, not lower.
+_ROUNDING = 1e-9
 
 
 # ---------------------------------------------------------------- posts
@@ -51,41 +52,88 @@ def time_range(posts: DataFrame, start: str, end: str | None = None, instant_col
     return posts.filter(F.col(instant_col).isNotNull() & cond)
 
 
-def claim_anchor(words_col: Column) -> Column:
-    """The longest word of a claim (first in sort order on ties): the join key."""
-    by_length = F.array_sort(
-        words_col,
-        lambda a, b: F.when(F.length(a) > F.length(b), -1)
-        .when(F.length(a) < F.length(b), 1)
-        .when(a < b, -1)
-        .when(a > b, 1)
-        .otherwise(0),
-    )
-    return F.get(by_length, 0)
+def claim_words(claims: DataFrame, claim_key: list[str]) -> DataFrame:
+    """The distinct words of each claim's headline; a headline without words has no row."""
+    words = claims.select(*claim_key, distinct_words(F.col("headline")).alias("claim_words"))
+    return words.filter(F.size("claim_words") > 0)
+
+
+def word_counts(posts: DataFrame, claims: DataFrame) -> DataFrame:
+    """(word, n_posts): how many posts have each word of any claim; 0 for a word that none has."""
+    known = claims.select(F.explode("claim_words").alias("word")).distinct()
+    held = posts.select(F.explode("post_words").alias("word")).join(known, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return known.join(held, "word", "left").select("word", F.coalesce("n", F.lit(0)).alias("n_posts"))
+
+
+def sharing_posts(posts: DataFrame, claims: DataFrame) -> DataFrame:
+    """Pairs of a claim and a post that has one of the claim's ``anchors``, each pair once, with the post's words.
+
+    Only the posts' ids and anchor words are shuffled to find the pairs.
+    """
+    anchored = claims.withColumn("anchor", F.explode("anchors")).drop("anchors")
+    wanted = anchored.select("anchor").distinct()
+    held = posts.select("tweet_id", F.explode("post_words").alias("anchor")).join(wanted, "anchor", "left_semi")
+    return held.join(anchored, "anchor").drop("anchor").distinct().join(posts, "tweet_id")
 
 
 def match_claims(posts: DataFrame, claims: DataFrame, text_col: str = "body", claim_key: list[str] | None = None) -> DataFrame:
     """One row per (claim, post) where the post's words include all the claim's words.
 
     ``claims`` has ``headline`` and the key columns (default page_id, rank);
-    ``posts`` has ``tweet_id`` and the text column. A post repeating a word
-    still gives one row; a post matching two claims gives two.
+    ``posts`` has one row per ``tweet_id`` and the text column. Posts are found
+    by each claim's rarest word, so a word that half of all posts have is a join
+    key only for claims of such words alone.
     """
     claim_key = claim_key or ["page_id", "rank"]
-    c = (
-        claims.select(*claim_key, distinct_words(F.col("headline")).alias("claim_words"))
-        .filter(F.size("claim_words") > 0)
-        .withColumn("anchor", claim_anchor(F.col("claim_words")))
-    )
-    p = posts.select("tweet_id", distinct_words(F.col(text_col)).alias("post_words"))
-    exploded = p.select("tweet_id", "post_words", F.explode("post_words").alias("anchor"))
+    known = claim_words(claims, claim_key)
+    # Read three times below: the texts are split into words once.
+    posts = posts.select("tweet_id", distinct_words(F.col(text_col)).alias("post_words")).checkpoint()
+    counted = known.select(*claim_key, F.explode("claim_words").alias("word")).join(word_counts(posts, known), "word")
+    rarest = counted.groupBy(*claim_key).agg(F.min(F.struct("n_posts", "word")).alias("rarest"))
+    anchored = known.join(rarest.where("rarest.n_posts > 0"), claim_key).select(*claim_key, "claim_words", F.array("rarest.word").alias("anchors"))
     return (
-        exploded.join(c, "anchor")
+        sharing_posts(posts, anchored)
         .filter(F.size(F.array_except("claim_words", "post_words")) == 0)
         .select(*claim_key, "tweet_id")
     )
 
 
+def paraphrase_matches(posts: DataFrame, claims: DataFrame, least_score: float = 0.7, claim_key: list[str] | None = None) -> DataFrame:
+    """(claim, tweet_id, score) for posts that have most of a claim's words by weight, but not all.
+
+    A word that few posts have weighs more: ln((posts + 1) / (posts with it + 1)).
+    The score is the weight of the claim's words that the post has, divided by
+    the weight of all of them. A post that reaches ``least_score`` can't lack
+    all of the claim's rarest words that together outweigh the rest it may
+    lack, so only these words are join keys.
+    """
+    claim_key = claim_key or ["page_id", "rank"]
+    known = claim_words(claims, claim_key)
+    posts = posts.select("tweet_id", distinct_words(F.col("body")).alias("post_words")).checkpoint()
+    total = posts.count()
+    weight = F.log((F.lit(total) + 1) / (F.col("n_posts") + 1))
+    weighed = known.select(*claim_key, F.explode("claim_words").alias("word")).join(word_counts(posts, known), "word")
+    words = F.array_sort(F.collect_list(F.struct((-weight).alias("order"), "word", weight.alias("weight"))))
+    weighed = weighed.groupBy(*claim_key).agg(words.alias("words"))
+
+    def summed(column) -> Column:
+        return F.aggregate(column, F.lit(0.0), lambda total, w: total + w["weight"])
+
+    spare = (1 - least_score) * F.col("total") + _ROUNDING
+    before = F.transform("words", lambda w, i: F.struct(w["word"].alias("word"), summed(F.slice("words", 1, i)).alias("heavier")))
+    anchored = weighed.withColumn("total", summed(F.col("words"))).where("total > 0").select(
+        *claim_key, "total", "words", F.filter(before, lambda w: w["heavier"] <= spare)["word"].alias("anchors")
+    )
+    held = F.filter("words", lambda w: F.array_contains("post_words", w["word"]))
+    return (
+        sharing_posts(posts, anchored)
+        .withColumn("held", held)
+        .where(F.size("held") < F.size("words"))
+        .select(*claim_key, "tweet_id", (summed(F.col("held")) / F.col("total")).alias("score"))
+        .where(F.col("score") >= least_score - _ROUNDING)
+    )
+
+
 # ---------------------------------------------------------------- stored search pages
 
 

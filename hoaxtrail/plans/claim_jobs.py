@@ -72,6 +72,11 @@ def match_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.match_claims(posts_by_tweet(spark, tables_dir), extract_claims(spark, tables_dir))
 
 
+def paraphrase_matches(spark: SparkSession, tables_dir: str, least_score: float = 0.7) -> DataFrame:
+    """Posts that have most of a claim's distinctive words but not all: reworded versions that keyword search misses."""
+    return se.paraphrase_matches(posts_by_tweet(spark, tables_dir), extract_claims(spark, tables_dir), least_score)
+
+
 def unmatched_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collected posts that match no extracted claim, with their topic."""
     # Read twice below (matching and the anti-join): written once.
@@ -87,11 +92,13 @@ def claims_without_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return claims.join(matched, ["page_id", "rank"], "left_anti").select("page_id", "rank", "headline")
 
 
-def claim_to_posts(spark: SparkSession, tables_dir: str, start: str = LEAD_CLAIM_FROM, end: str = LEAD_CLAIM_TO) -> DataFrame:
-    """Posts matching each page's lead claim within the search range, tagged with that page.
+def publish_claim_posts(
+    spark: SparkSession, tables_dir: str, messages_dir: str, start: str = LEAD_CLAIM_FROM, end: str = LEAD_CLAIM_TO
+) -> DataFrame:
+    """Publish each post that matches a page's lead claim within the search range, and return the matches.
 
-    Each match is also published as one keyless JSON message: the post as
-    delivered, its topic replaced by the page id.
+    A match becomes one keyless JSON message: the post as delivered, its topic
+    replaced by the page id.
     """
     parse_bound(start), parse_bound(end)
     # Read twice below (matching and the join back to the text): written once.
@@ -109,5 +116,10 @@ def claim_to_posts(spark: SparkSession, tables_dir: str, start: str = LEAD_CLAIM
     path = new_run_dir(spark, "claim_to_posts")
     sinks.write_table(out, path)
     stored = spark.read.parquet(path)
-    sinks.publish_messages(stored, "text", {"path": new_run_dir(spark, "claim_messages")})
+    sinks.publish_messages(stored, "text", {"path": messages_dir})
     return stored.select("topic", "tweet_id", "text")
+
+
+def claim_to_posts(spark: SparkSession, tables_dir: str, start: str = LEAD_CLAIM_FROM, end: str = LEAD_CLAIM_TO) -> DataFrame:
+    """Posts matching each page's lead claim within the search range, tagged with that page and published."""
+    return publish_claim_posts(spark, tables_dir, new_run_dir(spark, "claim_messages"), start, end)

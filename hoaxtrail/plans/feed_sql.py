@@ -412,3 +412,11 @@ CLAIM_LANGUAGE_MIX = with_ctes(
               count(*) / sum(count(*)) OVER (PARTITION BY topic) AS share
        FROM p GROUP BY topic, lang""",
 )
+
+COORDINATED_RETWEETERS = with_ctes(
+    BY_TWEET,
+    """SELECT a.user_id AS user_a, b.user_id AS user_b, count(DISTINCT a.original_status_url)::BIGINT AS n_originals
+       FROM pt a JOIN pt b ON a.original_status_url = b.original_status_url AND a.user_id < b.user_id
+            AND abs(epoch(a.created_utc) - epoch(b.created_utc)) <= 600
+       GROUP BY ALL""",
+)

@@ -7,8 +7,9 @@ may differ while the parsed JSON is the same.
 """
 
 from hoaxtrail.functions.text import STRIPPED_MARKS
-from hoaxtrail.plans.feed_sql import BY_TWEET, COLLECTED, POST_TABLE_COLUMNS, with_ctes
+from hoaxtrail.plans.feed_sql import BY_TWEET, COLLECTED, NORMALIZED, POST_TABLE_COLUMNS, with_ctes
 from hoaxtrail.plans.search_jobs import DEFAULT_AUTHOR, DEFAULT_END, DEFAULT_QUERY, DEFAULT_START
+from hoaxtrail.plans.store_jobs import EXAMPLE_ACCOUNTS
 
 _MARKS = STRIPPED_MARKS.replace("'", "''")
 
@@ -158,6 +159,36 @@ SPREAD_FROM_STORE = with_ctes(
        FROM merged WHERE posted_time IS NOT NULL AND location <> '' GROUP BY ALL""",
 )
 
+# Every search result as the message that carries it, and the table after all are stored.
+_MESSAGES = _FEED + """,
+sent AS (SELECT * FROM kw UNION ALL SELECT * FROM au),
+feed_messages AS (
+  SELECT 0 AS feed_partition, row_number() OVER () AS msg_offset, TIMESTAMPTZ '2000-01-01' AS received_at,
+         encode(CAST(json_merge_patch(r.post, json_object('topic', CAST(s.topic AS BIGINT))) AS VARCHAR)) AS value
+  FROM sent s JOIN results r USING (search_id, page_no, position)
+)"""
+
+_STORED_COLUMNS = POST_TABLE_COLUMNS.replace("url_list, ", "")
+
+SEARCH_TO_STORE = with_ctes(
+    _MESSAGES + ",\n" + NORMALIZED,
+    f"SELECT {_STORED_COLUMNS} FROM normalized UNION ALL SELECT {_STORED_COLUMNS} FROM post_store",
+)
+
+ERASE_ACCOUNTS = "WITH RECURSIVE " + NORMALIZED.strip() + f""",
+known AS (
+  SELECT tweet_id, user_id, original_status_url AS original,
+         json_extract_string(value_text, '$.retweeted_status.user.id_str') AS original_user
+  FROM normalized
+  UNION ALL SELECT tweet_id, user_id, original_status_url, NULL FROM post_store
+),
+erased(id) AS (
+  SELECT tweet_id FROM known WHERE user_id IN {EXAMPLE_ACCOUNTS}
+  UNION SELECT original FROM known WHERE original_user IN {EXAMPLE_ACCOUNTS} AND original IS NOT NULL
+  UNION SELECT k.tweet_id FROM known k JOIN erased e ON k.original = e.id
+)
+SELECT DISTINCT {POST_TABLE_COLUMNS} FROM post_store WHERE tweet_id NOT IN (SELECT id FROM erased)"""
+
 STORE_CHANGES = with_ctes(
     COLLECTED,
     f"""SELECT coalesce(s.tweet_id, p.tweet_id) AS tweet_id, coalesce(s.topic, p.topic) AS topic,

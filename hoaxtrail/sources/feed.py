@@ -18,6 +18,8 @@ from hoaxtrail.functions.schema import POST_SCHEMA_DDL
 RECORD_KEY = ["feed_partition", "msg_offset"]
 PARSE_PARTITIONS = "spark.hoaxtrail.parse.partitions"
 STRICT_JSON = {"allowSingleQuotes": "false"}
+#: Reads no field, and only keeps the text of a malformed object.
+_MALFORMED = "_none string, _corrupt_record string"
 #: An object is empty or begins with a key in double quotes.
 OBJECT_START = r'^[ \t\r\n]*\{[ \t\r\n]*["}]'
 
@@ -88,7 +90,7 @@ def is_json_object(value: Column, text: Column) -> Column:
     return (
         F.coalesce(F.is_valid_utf8(value.cast("string")), F.lit(False))
         & F.coalesce(text.rlike(OBJECT_START), F.lit(False))
-        & F.json_object_keys(text).isNotNull()
+        & F.from_json(text, _MALFORMED, STRICT_JSON)["_corrupt_record"].isNull()
         & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
     )
 
@@ -165,7 +167,7 @@ def normalized_records(feed: DataFrame, extra: list[str] | None = None) -> DataF
     twice. The record key and delivery-order columns come first; ``extra``
     names more columns to keep: any of ``value``, ``value_text``,
     ``value_sha256``, ``reject_reason``, ``created_utc``, ``posted_hour``, ``screen_name``,
-    ``lang``.
+    ``original_user_id``, ``lang``.
     """
     checked = with_validation(with_decoded(spread_for_parsing(feed)))
     post = F.col("post")
@@ -173,6 +175,7 @@ def normalized_records(feed: DataFrame, extra: list[str] | None = None) -> DataF
         "created_utc": pf.created_utc(post).alias("created_utc"),
         "posted_hour": pf.posted_hour(post).alias("posted_hour"),
         "screen_name": pf.screen_name(post).alias("screen_name"),
+        "original_user_id": pf.original_user_id(post).alias("original_user_id"),
         "lang": post["lang"].alias("lang"),
         "value_sha256": F.sha2("value", 256).alias("value_sha256"),
     }

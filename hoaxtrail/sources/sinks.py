@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoaxtrail.functions.schema import POST_COLUMNS
+from hoaxtrail.sources.versions import VersionedTable
 
 
 def post_messages(posts: DataFrame) -> DataFrame:
@@ -34,12 +35,9 @@ def publish_messages(messages: DataFrame, fmt: str = "text", options: dict | Non
     writer.save()
 
 
-def store_posts(posts: DataFrame, fmt: str = "parquet", options: dict | None = None, preview: bool = False) -> None:
-    """Append rows to the post table (Parquet by default, any format by option)."""
-    table = posts.select(*POST_COLUMNS)
-    if preview:
-        table.show(20, truncate=False)
-    table.write.format(fmt).options(**(options or {})).mode("append").save()
+def store_posts(posts: DataFrame, store: VersionedTable, stream: str, batch: int) -> None:
+    """Append a stream's batch of posts to a post table, once however often the batch runs."""
+    store.append(posts.select(*POST_COLUMNS), stream, batch)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -19,20 +19,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None):
-    """A table as a streaming source: the files ``<name>*.parquet`` in the folder.
+    """A table as a streaming source, whether it is one file or a folder of files.
 
-    Files landing later beside the first (``<name>-<part>.parquet``) are
-    picked up by later micro-batches, each exactly once.
+    Files that land later, in the folder or beside it (``<name>-<part>.parquet``),
+    are picked up by later micro-batches, each exactly once.
     """
-    schema = read_table(spark, tables_dir, name).schema
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
 
 
 def work_root(spark: SparkSession) -> str:

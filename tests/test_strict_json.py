@@ -35,6 +35,12 @@ def test_validation_takes_exactly_one_object(feed):
     assert {name: got[i] for i, name in enumerate(VALUES)} == {name: ok for name, (_, ok) in VALUES.items()}
 
 
+def test_decoding_takes_exactly_one_object(feed):
+    got = {r["msg_offset"]: r for r in fd.decode_posts(feed).collect()}
+    assert {name: got[i]["is_object"] for i, name in enumerate(VALUES)} == {name: ok for name, (_, ok) in VALUES.items()}
+    assert all((r["id_str"] == "1") == r["is_object"] for r in got.values())
+
+
 def test_every_object_gets_its_topic(feed):
     tagged = {r["msg_offset"]: json.loads(r["value"]) for r in po.tag_topic(feed, 77).collect()}
     assert sorted(tagged) == [i for i, (_, ok) in enumerate(VALUES.values()) if ok]
