@@ -8,10 +8,11 @@ the least similarity to share none at most 4 times in a million: 7 for a
 Jaccard similarity of 0.85, 10 for 0.8.
 
 Texts that share a key are compared with its hub, the text that shares most
-keys, on the full shingle sets. Of texts near a hub but not linked with it,
-only those that share a change against the hub can be linked with each other,
-and only they are compared. Texts far from the hub get further hubs, until
-every text of the key is near one or has been one.
+keys, on the full shingle sets. Texts that are near a hub but not linked with
+it can only be linked with each other if they share many changes against the
+hub; those that share one of their rarest changes are compared. Texts far from
+the hub get further hubs, until every text of the key is near one or has been
+one.
 """
 
 from __future__ import annotations
@@ -37,10 +38,12 @@ VALUES = 5
 MISS = 4e-6
 #: Percent of the union that linked sets share, unless another one is given.
 SIMILARITY = 85
-#: A text less similar to all its key's hubs (percent) is compared with further ones.
-NEAR_HUB = 70
+#: A text less similar to all its key's hubs (percent) is compared with further ones. Near copies of one text,
+#: and texts that share a template, mostly stay above it, so they take one comparison each.
+NEAR_HUB = 40
 #: How many times as many hubs a key gets in each round.
 MORE_HUBS = 8
+_ROUNDING = 1e-6
 #: Tasks over which a hub's texts are dealt.
 HUB_PARTS = 16
 
@@ -195,10 +198,11 @@ def _centres(compared: DataFrame) -> DataFrame:
     its place, which may be the hub itself.
     """
     near = compared.where("size(added) + size(removed) > 0").select("hub", "doc", F.concat("added", "removed").alias("changes"))
-    size = near.groupBy("hub").agg(F.count(F.lit(1)).alias("texts"))
-    common = near.select("hub", F.explode("changes").alias("change")).groupBy("hub", "change").count()
+    size = saved(near.groupBy("hub").agg(F.count(F.lit(1)).alias("texts")), "near-texts")
+    common = near.select("hub", F.explode("changes").alias("change")).groupBy("hub", "change").count().where("count > 1")
     # At most twice as many changes as a text has shingles.
-    common = common.join(size, "hub").where("2 * count > texts and texts > 2").groupBy("hub").agg(F.collect_list("change").alias("common"))
+    common = join_groups(common, size, "hub", "texts", F.col("change")).where("2 * count > texts and texts > 2")
+    common = common.groupBy("hub").agg(F.collect_list("change").alias("common"))
     common = size.join(common, "hub", "left").withColumn("common", F.coalesce("common", F.array().cast("array<bigint>")))
     distance = F.size("changes") + F.size("common") - 2 * F.size(F.array_intersect("changes", "common"))
     placed = join_groups(near, saved(common, "common-changes"), "hub", "texts", F.col("doc"))
@@ -213,33 +217,55 @@ def _centres(compared: DataFrame) -> DataFrame:
 
 
 def _candidates(compared: DataFrame, similarity: int) -> DataFrame:
-    """Pairs near one hub that may be linked although one of them is not linked with the hub.
-
-    Two such texts share an added shingle; or one has lost shingles on
-    balance, at least as many as the other lacks for a link with the hub, and
-    both have lost some of the same.
+    """Pairs near one hub that may be linked although one of them, ``far``, is not linked with the hub.
+
+    Linked texts a and b differ in at most r * (|a| + |b|) shingles, with
+    r = (1 - s) / (1 + s) for a similarity of s. What two texts change against
+    their hub alike doesn't part them, so they share at least half of
+    excess(a) + excess(b) changes, where excess is a text's number of changes
+    less r times its size. Sorted by rarity, the changes that anyone shares are
+    then cut to so many of the rarest that such a pair still has one in common.
+    The text with less excess is looked up by these, the other one looks.
     """
     share = similarity / 100
-    changes = compared.where("size(added) + size(removed) > 0").select(
+    rate = (1 - share) / (1 + share)
+    near = compared.where("size(added) + size(removed) > 0").select(
         "hub",
         "doc",
-        (~_similar(similarity)).alias("apart"),
-        (F.size("removed") - F.size("added")).alias("lost"),
-        (F.col("n_hub") + F.size("added") - F.col("shared") / share).alias("lacks"),
-        F.explode(
-            F.concat(
-                F.transform("added", lambda e: F.struct(e.alias("shingle"), F.lit(True).alias("new"))),
-                F.transform("removed", lambda e: F.struct(e.alias("shingle"), F.lit(False).alias("new"))),
-            )
-        ).alias("change"),
+        "n_doc",
+        (~_similar(similarity)).alias("far"),
+        (F.size("added") + F.size("removed") - rate * F.col("n_doc")).alias("excess"),
+        (rate * F.col("n_hub")).alias("least_far"),
+        F.concat("added", "removed").alias("changes"),
+    )
+    changes = near.select("hub", "doc", F.explode("changes").alias("change")).select("hub", "doc", F.xxhash64("hub", "change").alias("key"))
+    shared = saved(changes.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "shared-changes")
+    alike = join_groups(changes, shared, "key", "texts", F.col("doc")).groupBy("hub", "doc").agg(
+        F.array_sort(F.collect_list(F.struct("texts", "key"))).alias("alike")
+    )
+    rows = near.drop("changes").join(alike, ["hub", "doc"]).withColumn("n_alike", F.size("alike"))
+
+    def rarest(least_shared: Column) -> Column:
+        """The keys to join on if a pair shares at least so many changes; none if the text hasn't as many."""
+        kept = F.col("n_alike") - F.greatest(F.ceil(least_shared - _ROUNDING), F.lit(1)) + 1
+        return F.slice("alike.key", 1, F.greatest(kept, F.lit(0)).cast("int"))
+
+    sides = "hub", "doc", "n_doc", "excess", "n_alike"
+    rows = saved(
+        rows.select(
+            *sides,
+            rarest(F.greatest("excess", (F.col("excess") + F.col("least_far")) / 2)).alias("found_by"),
+            F.when(F.col("far"), rarest(F.col("excess") - rate / share * F.col("n_doc"))).alias("looks_for"),
+        ),
+        "rare-changes",
     )
-    one = changes.where("apart").alias("a")
-    other = changes.where("change.new or lost > 0").alias("b")
-    same = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.change") == F.col("b.change")) & (F.col("a.doc") != F.col("b.doc"))
-    possible = F.col("a.change.new") | (F.col("b.lost") >= F.col("a.lacks"))
-    return one.join(other, same & possible).select(
-        F.greatest("a.doc", "b.doc").alias("hub"), F.least("a.doc", "b.doc").alias("doc")
-    ).distinct()
+    looking = rows.select(*sides, F.explode("looks_for").alias("key")).alias("a")
+    found = rows.select(*sides, F.explode("found_by").alias("key")).alias("b")
+    order = F.struct("a.excess", "a.doc") > F.struct("b.excess", "b.doc")
+    enough = F.col("a.excess") + F.col("b.excess") <= 2 * F.least("a.n_alike", "b.n_alike") + _ROUNDING
+    sizes = F.least("a.n_doc", "b.n_doc") >= share * F.greatest("a.n_doc", "b.n_doc") - _ROUNDING
+    pairs = looking.join(found, (F.col("a.key") == F.col("b.key")) & order & enough & sizes)
+    return pairs.select(F.greatest("a.doc", "b.doc").alias("hub"), F.least("a.doc", "b.doc").alias("doc")).distinct()
 
 
 def _similar(percent: int) -> Column:

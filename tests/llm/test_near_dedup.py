@@ -4,6 +4,7 @@ import random
 import re
 
 import corpus_pipeline
+from hoaxtrail.llm import near_dedup
 from hoaxtrail.llm.near_dedup import drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, content string, one int"
@@ -107,3 +108,38 @@ def test_one_row_of_a_group_stays_when_ids_are_missing_or_shared(spark):
         df = spark.createDataFrame(rows, SCHEMA)
         left = drop_near_duplicates(df).collect()
         assert len(left) == 3 and sum(bool(r["text"]) for r in left) == 1 and {r["doc_id"] for r in left} == {doc_id}
+
+
+def test_texts_that_share_a_template_take_few_comparisons(spark, monkeypatch):
+    compared = []
+    compare = near_dedup._compared
+
+    def counted(*args):
+        result = compare(*args)
+        compared.append(result.count())
+        return result
+
+    monkeypatch.setattr(near_dedup, "_compared", counted)
+    template, taken = [f"t{k}" for k in range(200)], []
+    for texts in (150, 600):
+        rng = random.Random(texts)
+        rows = [(i, " ".join(template + [f"o{rng.randrange(10**9)}" for _ in range(60)]), "", 0) for i in range(texts)]
+        compared.clear()
+        assert near_duplicates(spark.createDataFrame(rows, SCHEMA)).where("kept").count() == texts
+        taken.append(sum(compared))
+    assert taken[1] < 5 * taken[0] < 20 * 150
+
+
+def test_many_copies_with_words_lost_or_changed(spark):
+    rng = random.Random(8)
+    base = [f"b{k}" for k in range(120)]
+    texts = []
+    for _ in range(220):
+        words = edited(rng, base, rng.randrange(12))
+        # Some are cut short, and some are edited copies of such a copy.
+        texts.append(words[: rng.choice([120, 120, 100, 96, 90])])
+        if rng.random() < 0.3:
+            texts.append(edited(rng, texts[-1], rng.randrange(4)))
+    rows = [(i, " ".join(t), "", 0) for i, t in enumerate(texts)]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == groups([r[:2] for r in rows]) and len({c for _, c in got.values()}) > 5
