@@ -8,6 +8,7 @@ features, which also judges documents on which no labeller votes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +22,6 @@ from hoaxtrail.llm.word_arrays import Words, slices
 #: Most texts, chosen by their hash, on which the scorer is trained.
 TRAINING_DOCUMENTS = 5000
 FEATURES = 4096
-#: Texts whose dense features a task computes at once.
-DENSE_ROWS = 256
 LABELLERS = ("symbols", "capitals", "repeats", "variety", "columns", "prose")
 ABSTAIN, BAD, GOOD = 0, 1, 2
 _UPPER, _SYMBOL = np.zeros(256, bool), np.zeros(256, bool)
@@ -99,14 +98,13 @@ def _slots(w: Words) -> tuple[np.ndarray, ...]:
     return tuple(((kind * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 12)).astype(np.int64) for kind in (ends, starts, same))
 
 
-def features(texts: pa.Array) -> np.ndarray:
-    """Share of each feature in each text's words, as one dense row for each text."""
+def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features that each text has: number of features of each text, then slot and share of the words of each feature."""
     w = Words(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(w.first))
-    out = np.zeros(len(texts) * FEATURES, np.float32)
-    for slot in _slots(w):
-        out += np.bincount(text * FEATURES + slot, minlength=len(out))
-    return out.reshape(len(texts), FEATURES) / np.maximum(np.diff(w.first), 1).astype(np.float32)[:, None]
+    found, count = np.unique(np.concatenate([text * FEATURES + slot for slot in _slots(w)]), return_counts=True)
+    home = found // FEATURES
+    return np.bincount(home, minlength=len(texts)), found % FEATURES, count / np.diff(w.first)[home]
 
 
 @dataclass
@@ -130,15 +128,20 @@ class QualityModel:
         return good(text.cast("string"))
 
 
-def fit_scorer(x: np.ndarray, good: np.ndarray, steps: int = 300, decay: float = 1e-5) -> QualityModel:
-    """Logistic regression on probabilities by accelerated gradient descent; both classes weigh the same."""
+def fit_scorer(x: tuple[np.ndarray, np.ndarray, np.ndarray], good: np.ndarray, steps: int = 300, decay: float = 1e-5) -> QualityModel:
+    """Logistic regression on probabilities by accelerated gradient descent; both classes weigh the same.
+
+    ``x`` holds the documents' features as ``features`` gives them.
+    """
     weight = np.where(good > 0.5, 0.5 / max((good > 0.5).sum(), 1), 0.5 / max((good <= 0.5).sum(), 1))
-    w, b = np.zeros(x.shape[1]), 0.0
-    momentum, rate = np.zeros(x.shape[1] + 1), 4.0
+    sizes, slot, share = x
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    w, b = np.zeros(FEATURES), 0.0
+    momentum, rate = np.zeros(FEATURES + 1), 4.0
     for _ in range(steps):
-        # In the features' own precision: no copy of them in another one.
-        error = weight * (1 / (1 + np.exp(-(x @ w.astype(x.dtype) + b))) - good)
-        momentum = 0.9 * momentum - rate * np.r_[error.astype(x.dtype) @ x + decay * w, error.sum()]
+        score = np.bincount(row, share * w[slot], len(sizes)) + b
+        error = weight * (1 / (1 + np.exp(-score)) - good)
+        momentum = 0.9 * momentum - rate * np.r_[np.bincount(slot, share * error[row], FEATURES) + decay * w, error.sum()]
         w, b = w + momentum[:-1], b + momentum[-1]
     return QualityModel(w.astype(np.float32), float(b))
 
@@ -165,12 +168,15 @@ def fit_quality_model(docs: DataFrame, training_documents: int = TRAINING_DOCUME
     last = docs.select("hash").distinct().orderBy("hash").limit(training_documents).agg(F.max("hash")).first()[0]
     chosen = docs.where(F.col("hash") <= last).groupBy("hash").agg(F.first("text").alias("text"))
 
-    @F.arrow_udf("array<float>")
-    def vector(texts: pa.Array) -> pa.Array:
-        x = [features(texts[i : i + DENSE_ROWS]) for i in range(0, len(texts), DENSE_ROWS)]
-        flat = np.concatenate([*x, np.zeros((0, FEATURES), np.float32)])
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * FEATURES, pa.int32()), pa.array(flat.ravel()))
-
-    rows = chosen.select(pattern(text).alias("pattern"), vector(text).alias("x")).toArrow()
-    x = np.asarray(pc.list_flatten(rows["x"].combine_chunks())).reshape(-1, FEATURES)
-    return fit_scorer(x, np.array([good[p] for p in rows["pattern"].to_pylist()]))
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                sizes, slot, share = features(part["text"])
+                ends = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (slot.astype(np.int32), share)]
+                yield pa.RecordBatch.from_arrays([pa.array(votes(part["text"])), *lists], ["pattern", "slot", "share"])
+
+    rows = chosen.select("text").mapInArrow(described, "pattern int, slot array<int>, share array<double>").toArrow()
+    slot, share = (np.asarray(pc.list_flatten(rows[c].combine_chunks())) for c in ("slot", "share"))
+    sizes = np.asarray(pc.list_value_length(rows["slot"]))
+    return fit_scorer((sizes, slot, share), np.array([good[p] for p in rows["pattern"].to_pylist()]))

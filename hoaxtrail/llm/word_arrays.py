@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: A table with the hash value of each byte, a multiplier for bytes and one for words.
 _SEED = np.random.default_rng(20240229)
 _BYTES = _SEED.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -31,17 +31,20 @@ _BYTES_FOLDED = _folded()
 
 
 class _Powers:
-    """Powers of an odd number modulo 2**64 and of its inverse, extended when a longer text comes."""
+    """Powers of an odd number modulo 2**64 and of its inverse; those beyond a slice's size aren't kept."""
 
     def __init__(self, step: np.uint64):
         self.steps = step, np.uint64(pow(int(step), -1, 2**64))
         self.tables = [np.ones(1, np.uint64)] * 2
 
     def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.tables[0]) < n:
+        tables = self.tables
+        if len(tables[0]) < n:
             size = max(n, 1 << 16)
-            self.tables = [np.cumprod(np.r_[np.uint64(1), np.full(size, s)], dtype=np.uint64) for s in self.steps]
-        return self.tables[0][:n], self.tables[1]
+            tables = [np.cumprod(np.r_[np.uint64(1), np.full(size, s)], dtype=np.uint64) for s in self.steps]
+            if size <= 2 * SLICE_BYTES:
+                self.tables = tables
+        return tables[0][:n], tables[1]
 
 
 _byte_powers, _word_powers = _Powers(_BYTE_STEP), _Powers(_WORD_STEP)

@@ -32,7 +32,7 @@ def test_quality_of_odd_and_missing_rows(spark):
 def test_quality_is_learned_from_a_bounded_number_of_different_texts(spark, monkeypatch):
     sizes = []
     fit = quality.fit_scorer
-    monkeypatch.setattr(quality, "fit_scorer", lambda x, good: sizes.append(len(x)) or fit(x, good))
+    monkeypatch.setattr(quality, "fit_scorer", lambda x, good: sizes.append(len(good)) or fit(x, good))
     texts = [t for _, t, *_ in corpus() if t is not None]
     plain = spark.createDataFrame([(t,) for t in texts], "text string")
     crowded = spark.createDataFrame([(t,) for t in texts + [None] * 500 + texts[-1:] * 3], "text string")
