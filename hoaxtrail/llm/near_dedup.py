@@ -8,11 +8,10 @@ the least similarity to share none at most 4 times in a million: 7 for a
 Jaccard similarity of 0.85, 10 for 0.8.
 
 Texts that share a key are compared with its hub, the text that shares most
-keys, on the full shingle sets. Texts that are near a hub but not linked with
-it can only be linked with each other if they share many changes against the
-hub; those that share one of their rarest changes are compared. Texts far from
-the hub get further hubs, until every text of the key is near one or has been
-one.
+keys, on the full shingle sets. Texts that are not linked with the hub can only
+be linked with each other, or with others of the key, if they share many
+changes against the hub; those that share one of their rarest changes are
+compared.
 """
 
 from __future__ import annotations
@@ -38,11 +37,6 @@ VALUES = 5
 MISS = 4e-6
 #: Percent of the union that linked sets share, unless another one is given.
 SIMILARITY = 85
-#: A text less similar to all its key's hubs (percent) is compared with further ones. Near copies of one text,
-#: and texts that share a template, mostly stay above it, so they take one comparison each.
-NEAR_HUB = 40
-#: How many times as many hubs a key gets in each round.
-MORE_HUBS = 8
 _ROUNDING = 1e-6
 #: Tasks over which a hub's texts are dealt.
 HUB_PARTS = 16
@@ -122,8 +116,8 @@ def content_of(texts: pa.Array) -> pa.Array:
 _COMPARED = "hub binary, doc binary, shared long, n_hub long, n_doc long, added array<long>, removed array<long>"
 
 
-def _compare(batches: Iterator[pa.RecordBatch], changes_from: int) -> Iterator[pa.RecordBatch]:
-    """Compare each text with the hub that comes before it; changes are listed from a similarity of ``changes_from`` percent on."""
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each text with the hub that comes before it, and list what it adds and removes."""
     hub = np.zeros(0, np.uint64)
     for batch in batches:
         for part in slices(batch):
@@ -136,11 +130,8 @@ def _compare(batches: Iterator[pa.RecordBatch], changes_from: int) -> Iterator[p
                 doc = hashes[a:b]
                 same = hub[np.minimum(np.searchsorted(hub, doc), len(hub) - 1)] == doc
                 shared = int(same.sum())
-                union = len(hub) + len(doc) - shared
-                changed = 100 * shared >= changes_from * union
-                added = doc[~same] if changed else doc[:0]
-                removed = np.setdiff1d(hub, doc, assume_unique=True) if changed else doc[:0]
-                rows.append((i, shared, len(hub), len(doc), added.view(np.int64), removed.view(np.int64)))
+                removed = np.setdiff1d(hub, doc, assume_unique=True)
+                rows.append((i, shared, len(hub), len(doc), doc[~same].view(np.int64), removed.view(np.int64)))
             at, *columns = zip(*rows, strict=True) if rows else [()] * 6
             at = pa.array(at, pa.int64())
             numbers = [pa.array(c, pa.int64()) for c in columns[:3]]
@@ -151,43 +142,21 @@ def _compare(batches: Iterator[pa.RecordBatch], changes_from: int) -> Iterator[p
             )
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, name: str, changes_from: int = 0) -> DataFrame:
+def _compared(pairs: DataFrame, texts: DataFrame, name: str) -> DataFrame:
     """Similarity and differences of the pairs (hub, doc), from the full sets of ``texts`` (content, text)."""
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(HUB_PARTS)))
     docs = pairs.join(texts.withColumnRenamed("content", "doc"), "doc").select("hub", "part", F.lit(True).alias("member"), "doc", "text")
     hubs = pairs.select("hub", "part").distinct().join(texts.withColumnRenamed("content", "hub"), "hub")
     rows = docs.union(hubs.select("hub", "part", F.lit(False), "hub", "text"))
     rows = rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "member")
-    return saved(rows.mapInArrow(lambda batches: _compare(batches, changes_from), _COMPARED), name)
+    return saved(rows.mapInArrow(_compare, _COMPARED), name)
 
 
-def _near_hubs(members: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
-    """Compare the texts of each key with hubs until each is near one; ``members`` has the columns key, content and reach.
-
-    Of two linked texts of a key, take the first that comes near a hub. The
-    other is then at most a link further away (Jaccard distances obey the
-    triangle inequality), so the changes of both are listed.
-    """
-    changes_from = NEAR_HUB - (100 - similarity)
-    compared, hubs_each = None, 1
-    while True:
-        part = F.pmod(F.xxhash64("content", F.lit(hubs_each)), F.lit(hubs_each))
-        hubs = members.groupBy("key", part.alias("part")).agg(F.max(F.struct("reach", "content")).alias("hub"), F.count(F.lit(1)).alias("texts"))
-        hubs = hubs.groupBy("key").agg(F.collect_list("hub.content").alias("hubs"), F.sum("texts").alias("texts")).where("texts > 1")
-        members = saved(join_groups(members, saved(hubs, "hubs"), "key", "texts", F.col("content")).drop("texts"), "hub-members")
-        # Two hubs are compared once.
-        others = F.filter("hubs", lambda h: (h > F.col("content")) | ~F.array_contains("hubs", F.col("content")))
-        pairs = members.select(F.explode(others).alias("hub"), F.col("content").alias("doc")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared.select("hub", "doc"), ["hub", "doc"], "left_anti")
-        new = _compared(saved(pairs, "hub-pairs"), texts, "hub-comparisons", changes_from)
-        compared = new if compared is None else compared.union(new)
-        near = compared.where(_similar(NEAR_HUB)).groupBy(F.col("doc").alias("content")).agg(F.collect_list("hub").alias("near"))
-        far = ~F.array_contains("hubs", F.col("content")) & ~F.coalesce(F.arrays_overlap("hubs", "near"), F.lit(False))
-        members = saved(members.join(near, "content", "left").where(far).select("key", "content", "reach"), "far-members")
-        if members.isEmpty():
-            return compared
-        hubs_each *= MORE_HUBS
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Each text of a key with the key's hub: pairs (hub, doc); ``members`` has the columns key, content and reach."""
+    hubs = members.groupBy("key").agg(F.max(F.struct("reach", "content")).alias("hub"), F.count(F.lit(1)).alias("texts"))
+    pairs = join_groups(members.select("key", "content"), saved(hubs, "hubs"), "key", "texts", F.col("content"))
+    return pairs.where("hub.content != content").select(F.col("hub.content").alias("hub"), F.col("content").alias("doc")).distinct()
 
 
 def _centres(compared: DataFrame) -> DataFrame:
@@ -299,7 +268,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         members.select("content").distinct().join(sets, "content").select("content", "id"), ["content", "id"], "left_semi"
     )
     texts = saved(texts.select("content", "text"), "compared-texts")
-    compared = _near_hubs(members.drop("texts").join(reach, "content"), texts, similarity)
+    compared = _compared(_hub_pairs(members.drop("texts").join(reach, "content")), texts, "hub-comparisons")
     centred = _compared(_centres(compared), texts, "centre-comparisons")
     more = _compared(_candidates(centred, similarity), texts, "other-comparisons")
     links = compared.union(centred).union(more).where(_similar(similarity)).select(F.col("hub").alias("src"), F.col("doc").alias("dst"))
