@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoaxtrail.functions import post_fields as pf
 from hoaxtrail.functions.schema import POST_COLUMNS
 from hoaxtrail.sources.feed import (
     STRICT_JSON,
@@ -11,6 +12,7 @@ from hoaxtrail.sources.feed import (
     normalize_valid,
     normalized_records,
     with_decoded,
+    with_validation,
 )
 
 
@@ -130,3 +132,38 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
     outcome = F.coalesce(F.col("reject_reason"), F.lit("valid")).alias("outcome")
     counts = checked.groupBy(outcome).agg(F.count(F.lit(1)).alias("n_records"))
     return counts.withColumn("share", F.col("n_records") / F.sum("n_records").over(Window.partitionBy()))
+
+
+def post_history(feed: DataFrame) -> DataFrame:
+    """Every version of each post per claim, with the time from and to which it was current.
+
+    A delivery that changes nothing starts no version; one that goes back to
+    earlier values does. URL lists are compared as JSON, not as text.
+    """
+    records = normalize_valid(feed)
+    key = ["topic", "tweet_id"]
+    order = Window.partitionBy(*key).orderBy("received_at", "msg_offset", "feed_partition")
+    urls = F.coalesce(F.to_json(F.try_parse_json("url_list")), F.col("url_list"))
+    state = F.struct(*(urls.alias(c) if c == "url_list" else F.col(c) for c in POST_COLUMNS))
+    new = (F.row_number().over(order) == 1) | ~F.lag(state).over(order).eqNullSafe(state)
+    versions = records.withColumn("_new", new).where("_new")
+    by_version = Window.partitionBy(*key).orderBy("version")
+    return versions.withColumn("version", F.row_number().over(order)).select(
+        *POST_COLUMNS, "version", F.col("received_at").alias("valid_from"), F.lead("received_at").over(by_version).alias("valid_to")
+    )
+
+
+def original_copies(feed: DataFrame) -> DataFrame:
+    """The originals that retweets carry along, as collected posts: the newest copy per claim and tweet.
+
+    A copy is read like a message of its own with the retweet's topic, so it
+    must have an id, a text and an author.
+    """
+    records = normalized_records(feed, extra=["value_text"]).checkpoint()
+    retweets = records.where("valid and type = 'retweet'")
+    copy = set_topic(F.get_json_object("value_text", "$.retweeted_status"), 0).cast("binary")
+    copies = retweets.select("feed_partition", "msg_offset", "received_at", copy.alias("value"), F.col("topic").alias("claim")).where("value is not null")
+    read = with_validation(with_decoded(copies)).select(
+        "feed_partition", "msg_offset", "received_at", "valid", "claim", *pf.post_table_columns(F.col("post"))
+    )
+    return latest_valid_by(read.withColumn("topic", F.col("claim")), ["topic", "tweet_id"]).select(*POST_COLUMNS)

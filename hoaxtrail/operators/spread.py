@@ -11,8 +11,8 @@ map task before the shuffle.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoaxtrail.functions.text import url_host
 from hoaxtrail.functions.post_fields import UNKNOWN_POINT
+from hoaxtrail.functions.text import distinct_words, url_host
 
 
 def is_retweet() -> Column:
@@ -358,3 +358,46 @@ def claim_language_mix(posts: DataFrame) -> DataFrame:
     # A claim has at most one row for each language here.
     total = F.sum("n_posts").over(Window.partitionBy("topic"))
     return counts.select("topic", "lang", "n_posts", "n_users", (F.col("n_posts") / total).alias("share"))
+
+
+def claim_waves(posts: DataFrame, silence: int = 14 * 86_400) -> DataFrame:
+    """Each claim's posts in waves parted by more than ``silence`` seconds, with the accounts that are new in each.
+
+    ``posts`` has topic, user_id and created_utc. Posts are first summed up by
+    day, so a claim's days, not its posts, are put in order (silences are at
+    least a day).
+    """
+    dated = posts.where("created_utc is not null").withColumn("day", F.floor(F.unix_seconds("created_utc") / 86_400))
+    days = dated.groupBy("topic", "day").agg(
+        F.min("created_utc").alias("first"), F.max("created_utc").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    order = Window.partitionBy("topic").orderBy("day")
+    silent = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order)) > silence * 1_000_000
+    days = days.withColumn("starts", F.coalesce(silent, F.lit(True)).cast("int")).withColumn("wave", F.sum("starts").over(order).cast("int"))
+    waves = days.groupBy("topic", "wave").agg(F.min("first").alias("start_utc"), F.max("last").alias("end_utc"), F.sum("n").alias("n_posts"))
+    active = dated.select("topic", "day", "user_id").distinct().join(days.select("topic", "day", "wave"), ["topic", "day"])
+    users = active.groupBy("topic", "wave").agg(F.count_distinct("user_id").alias("n_users"))
+    new = active.groupBy("topic", "user_id").agg(F.min("wave").alias("wave")).groupBy("topic", "wave").agg(F.count(F.lit(1)).alias("n_new_users"))
+    return (
+        waves.join(users, ["topic", "wave"])
+        .join(new, ["topic", "wave"], "left")
+        .select("topic", "wave", "start_utc", "end_utc", "n_posts", "n_users", F.coalesce("n_new_users", F.lit(0)).cast("long").alias("n_new_users"))
+    )
+
+
+def claim_search_terms(posts: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words most typical of each claim's posts that its search query (topic, query) lacks.
+
+    A word's score is a * ln(a * N / (T * d)): a of the claim's T posts have
+    it, and d of all N posts.
+    """
+    words = posts.where("type = 'post'").select("topic", distinct_words(F.col("body")).alias("words")).checkpoint()
+    sizes = words.groupBy("topic").agg(F.count(F.lit(1)).alias("in_topic"))
+    here = words.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").agg(F.count(F.lit(1)).alias("n_posts"))
+    everywhere = here.groupBy("word").agg(F.sum("n_posts").alias("in_all"))
+    known = queries.select(F.col("topic").cast("string").alias("topic"), F.explode(distinct_words(F.col("query"))).alias("word")).distinct()
+    a = F.col("n_posts")
+    score = a * F.log(a * F.lit(words.count()) / (F.col("in_topic") * F.col("in_all")))
+    scored = here.join(everywhere, "word").join(sizes, "topic").join(known, ["topic", "word"], "left_anti").withColumn("score", score)
+    top = top_per_topic(scored.where("score > 1e-9"), k, [F.round("score", 9).desc(), F.col("word").asc()])
+    return top.select("topic", "word", "n_posts", "score")

@@ -12,6 +12,7 @@ from hoaxtrail.functions.timeparse import parse_bound
 from hoaxtrail.operators import claims as cl
 from hoaxtrail.operators import posts as po
 from hoaxtrail.operators import search as se
+from hoaxtrail.operators import spread as sp
 from hoaxtrail.sources import sinks
 from hoaxtrail.sources.tables import new_run_dir, read_table
 
@@ -123,3 +124,8 @@ def publish_claim_posts(
 def claim_to_posts(spark: SparkSession, tables_dir: str, start: str = LEAD_CLAIM_FROM, end: str = LEAD_CLAIM_TO) -> DataFrame:
     """Posts matching each page's lead claim within the search range, tagged with that page and published."""
     return publish_claim_posts(spark, tables_dir, new_run_dir(spark, "claim_messages"), start, end)
+
+
+def claim_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words most typical of each claim's posts that its search query lacks, to widen the search."""
+    return sp.claim_search_terms(po.collected_posts(read_table(spark, tables_dir, "feed_messages")), lead_claim(spark, tables_dir))

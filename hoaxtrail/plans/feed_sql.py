@@ -420,3 +420,28 @@ COORDINATED_RETWEETERS = with_ctes(
             AND abs(epoch(a.created_utc) - epoch(b.created_utc)) <= 600
        GROUP BY ALL""",
 )
+
+POST_HISTORY = with_ctes(
+    NORMALIZED,
+    f"""SELECT {POST_TABLE_COLUMNS}, version, received_at AS valid_from,
+              lead(received_at) OVER (PARTITION BY topic, tweet_id ORDER BY version) AS valid_to
+       FROM (SELECT *, (row_number() OVER w)::INTEGER AS version
+             FROM (SELECT *, row({POST_TABLE_COLUMNS}) AS state, lag(row({POST_TABLE_COLUMNS})) OVER w AS before,
+                          row_number() OVER w AS place
+                   FROM normalized WINDOW w AS (PARTITION BY topic, tweet_id ORDER BY received_at, msg_offset, feed_partition))
+             WHERE place = 1 OR state IS DISTINCT FROM before
+             WINDOW w AS (PARTITION BY topic, tweet_id ORDER BY received_at, msg_offset, feed_partition))""",
+)
+
+CLAIM_WAVES = with_ctes(
+    COLLECTED,
+    """SELECT topic, wave, min(created_utc) AS start_utc, max(created_utc) AS end_utc, count(*)::BIGINT AS n_posts,
+              count(DISTINCT user_id)::BIGINT AS n_users,
+              count(DISTINCT CASE WHEN wave = first_wave THEN user_id END)::BIGINT AS n_new_users
+       FROM (SELECT *, min(wave) OVER (PARTITION BY topic, user_id) AS first_wave
+             FROM (SELECT *, (1 + sum(late) OVER (PARTITION BY topic ORDER BY created_utc))::INTEGER AS wave
+                   FROM (SELECT *, coalesce(epoch(created_utc) - epoch(lag(created_utc)
+                                   OVER (PARTITION BY topic ORDER BY created_utc)) > 1209600, FALSE)::INTEGER AS late
+                         FROM p WHERE created_utc IS NOT NULL)))
+       GROUP BY ALL""",
+)

@@ -145,3 +145,8 @@ def claim_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def claim_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which language communities carry each claim: posts, accounts and share per language."""
     return sp.claim_language_mix(claim_posts(spark, tables_dir, extra=["lang"]))
+
+
+def claim_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each claim's posts in waves parted by two silent weeks: which claims come back, and with new accounts?"""
+    return sp.claim_waves(claim_posts(spark, tables_dir, extra=["created_utc"]).select("topic", "user_id", "created_utc").checkpoint())

@@ -10,7 +10,7 @@ PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "
 PAIRWISE = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 # Jobs that write outputs before returning; their plans are checked elsewhere.
-WRITING = {"publish_messages", "keyword_feed_publish", "author_feed_publish", "merge_feeds", "upsert_post_store", "erase_accounts"}
+WRITING = {"publish_messages", "keyword_feed_publish", "author_feed_publish", "merge_feeds", "upsert_post_store", "erase_accounts", "repair_stored_posts", "recover_originals", "post_history"}
 
 
 def lazy_jobs():
