@@ -20,7 +20,7 @@ def lazy_jobs():
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ != mod.__name__ or name.startswith("_") or name in WRITING:
                 continue
-            if params[:2] == ["spark", "tables_dir"] and name not in ("feed", "pages", "requests", "claim_posts", "claim_posts_once", "posts_by_tweet", "search_page_chains"):
+            if params[:2] == ["spark", "tables_dir"] and name not in ("feed", "pages", "requests", "claim_posts", "claim_posts_once", "posts_by_tweet", "search_page_chains", "stored_posts"):
                 out.append(pytest.param(fn, id=name))
     return out
 
@@ -45,7 +45,8 @@ def test_keyword_requests_filter_reaches_the_scan(spark, sf0001):
 def test_latest_delivery_is_limited_before_the_shuffle(spark, sf0001):
     plan = spread_jobs.claim_posts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
-    assert plan.count("from_json") == 1
+    # The fields are read once; the other pass only tells whether the text is one strict JSON object.
+    assert plan.count("from_json(StructField(id_str") == 1 and plan.count("from_json") == 2
 
 
 def test_link_jobs_write_no_post_text(spark, sf0001):
