@@ -401,3 +401,27 @@ def claim_search_terms(posts: DataFrame, queries: DataFrame, k: int = 10) -> Dat
     scored = here.join(everywhere, "word").join(sizes, "topic").join(known, ["topic", "word"], "left_anti").withColumn("score", score)
     top = top_per_topic(scored.where("score > 1e-9"), k, [F.round("score", 9).desc(), F.col("word").asc()])
     return top.select("topic", "word", "n_posts", "score")
+
+
+def spread_by_rating(claims: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per rating: its claims, those that any post matches, and the posts and accounts they reached.
+
+    ``claims`` has (headline, rating), ``matches`` (headline, tweet_id, user_id),
+    each pair of headline and post once. A post that matches several claims of
+    a rating counts once in n_posts, and once for each claim in mean_posts.
+    Claims without a rating are a group of their own.
+    """
+    # One row for each claim, so that a claim with many posts isn't copied into the count of claims.
+    found = matches.groupBy("headline").agg(F.count(F.lit(1)).alias("n_matches"))
+    totals = claims.join(found, "headline", "left").groupBy("rating").agg(
+        F.count(F.lit(1)).alias("n_claims"),
+        F.count("n_matches").alias("n_found"),
+        (F.coalesce(F.sum("n_matches"), F.lit(0)) / F.count(F.lit(1))).alias("mean_posts"),
+    )
+    reached = claims.join(matches, "headline").groupBy(F.col("rating").alias("of")).agg(
+        F.count_distinct("tweet_id").alias("n_posts"), F.count_distinct("user_id").alias("n_users")
+    )
+    none = F.lit(0).cast("long")
+    return totals.join(reached, F.col("rating").eqNullSafe(F.col("of")), "left").select(
+        "rating", "n_claims", "n_found", F.coalesce("n_posts", none).alias("n_posts"), F.coalesce("n_users", none).alias("n_users"), "mean_posts"
+    )

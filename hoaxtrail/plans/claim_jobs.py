@@ -129,3 +129,12 @@ def claim_to_posts(spark: SparkSession, tables_dir: str, start: str = LEAD_CLAIM
 def claim_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten words most typical of each claim's posts that its search query lacks, to widen the search."""
     return sp.claim_search_terms(po.collected_posts(read_table(spark, tables_dir, "feed_messages")), lead_claim(spark, tables_dir))
+
+
+def spread_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far claims spread by the fact-checkers' rating: claims, posts and accounts per rating."""
+    # Both are read several times below: written once.
+    claims = cl.rated_claims(page_parts(spark, tables_dir)).checkpoint()
+    posts = posts_by_tweet(spark, tables_dir).select("tweet_id", "user_id", "body").checkpoint()
+    found = se.match_claims(posts, claims.select("headline").distinct(), claim_key=["headline"])
+    return sp.spread_by_rating(claims, found.join(posts.select("tweet_id", "user_id"), "tweet_id").checkpoint())

@@ -106,3 +106,28 @@ def test_claims_are_top_five_pairs(spark, sf001):
     assert got == want
     leads = {(r["topic"], r["query"]) for r in claim_jobs.lead_claim(spark, sf001).collect()}
     assert leads == {(p, h) for p, k, h, _ in want if k == 1}
+
+
+def ratings_by_regex(page):
+    """(headline, rating) pairs, cut out of the page between one headline and the next."""
+    page, _ = tokens_outside_scripts(page)
+    heads = [m for m in re.finditer(r"<h2([^>]*)>(.*?)</h2>", page, re.S) if "article-link-title" in (attr(m.group(1), "class") or "").split()]
+    for k, m in enumerate(heads):
+        between = page[m.end() : heads[k + 1].start() if k + 1 < len(heads) else len(page)]
+        spans = re.finditer(r"<span([^>]*)>(.*?)</span>", between, re.S)
+        texts = [html.unescape(re.sub(r"<[^>]*>", "", s.group(2))).strip() for s in spans if "rating" in (attr(s.group(1), "class") or "").split()]
+        yield html.unescape(re.sub(r"<[^>]*>", "", m.group(2))), texts[0] if texts else None
+
+
+def test_spread_by_rating_by_brute_force(spark, sf001):
+    pages = read_table(spark, sf001, "factcheck_pages").collect()
+    claims = {(frozenset(words(h)), r) for p in pages for h, r in ratings_by_regex(p["html"]) if words(h)}
+    posts = [(p["tweet_id"], p["user_id"], words(p["body"])) for p in search_jobs.posts_by_tweet(spark, sf001).collect()]
+    want = {}
+    for rating in {r for _, r in claims}:
+        hits = [[(t, u) for t, u, w in posts if c <= w] for c, r in claims if r == rating]
+        every = {x for h in hits for x in h}
+        counts = len(hits), sum(map(bool, hits)), len({t for t, _ in every}), len({u for _, u in every})
+        want[rating] = (*counts, sum(map(len, hits)) / len(hits))
+    got = {r["rating"]: tuple(r)[1:] for r in claim_jobs.spread_by_rating(spark, sf001).collect()}
+    assert got == want and sum(w[2] for w in want.values()) > 0
