@@ -23,8 +23,10 @@ from hoaxtrail.llm.word_arrays import Words, mix, slices
 #: Stands for a null doc_id, as the smallest.
 NO_ID = -(1 << 63)
 #: role of an occurrence: the only one in its slice, a later one in its slice, the first of several there.
-_SINGLE, _LATER, _FIRST = 0, 1, 2
-_KEYED = "deal long, id long, at long"
+SINGLE, _LATER, _FIRST = 0, 1, 2
+KEYED = "deal long, id long, at long"
+#: Chooses anchors among the words of a slice that may begin one.
+Places = Callable[[Words, np.ndarray], np.ndarray]
 _PLACES = "id long, start long, later boolean"
 
 
@@ -56,21 +58,23 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return out
 
 
-def _keyed(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-    """Rows for ``_settle``: one for each key and slice is dealt by its key, the others anywhere.
+def keyed(key: np.ndarray, doc: np.ndarray, start: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """Rows to be grouped by ``deal``: one for each key and slice is dealt by its key, the others anywhere.
 
-    So a key that fills a large part of the corpus sends one row a slice to its task.
+    So a key that fills a large part of the corpus sends one row a slice to its
+    task. ``at`` is start * 4 + role; ``more`` names further columns to carry.
     """
     order = np.lexsort((start, doc, key))
     key, doc, start = key[order], doc[order], start[order]
     first = np.flatnonzero(_changes(key))
     size = np.diff(np.r_[first, len(key)])
     role = np.full(len(key), _LATER)
-    role[first] = np.where(size > 1, _FIRST, _SINGLE)
+    role[first] = np.where(size > 1, _FIRST, SINGLE)
     # Rows with one id are one document: the same place again isn't a later one.
     there = (doc != np.repeat(doc[first], size)) | (start != np.repeat(start[first], size)) | (role != _LATER)
     deal = np.where(role == _LATER, mix(key + start.astype(np.uint64) + doc.astype(np.uint64)), key).view(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(x[there]) for x in (deal, doc, start * 4 + role)], ["deal", "id", "at"])
+    columns = {"deal": deal, "id": doc, "at": start * 4 + role} | {name: x[order] for name, x in more.items()}
+    return pa.RecordBatch.from_pydict({name: pa.array(x[there]) for name, x in columns.items()})
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,29 +108,43 @@ def _repeated(keyed: DataFrame) -> DataFrame:
     return keyed.repartition("deal").sortWithinPartitions("deal", "id", "at").mapInArrow(_settle, _PLACES)
 
 
-def repeated_windows(
-    docs: DataFrame, window: int, anchor: int, places: Callable[[Words, np.ndarray], np.ndarray], name: str
-) -> DataFrame:
+def anchors(part: pa.RecordBatch, window: int, anchor: int, places: Places) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of a slice, and the text and first word of each anchor that ``places`` chooses in it."""
+    words = Words(part["text"])
+    text, begin = words.windows(anchor)
+    long = np.diff(words.first)[text] >= window
+    text, begin = text[long], begin[long]
+    chosen = places(words, begin)
+    return words, text[chosen], begin[chosen]
+
+
+def repeated_windows(docs: DataFrame, window: int, anchor: int, places: Places, name: str) -> DataFrame:
     """(id, windows): for each document that has any, the windows of ``window`` words that occur more than once.
 
     ``docs`` comes from ``in_order``. ``places(words, begin)`` chooses, among the words ``begin`` that have
     ``anchor`` words of their text ahead, the anchors. An anchor must lie
-    wholly in its windows. ``windows`` holds start * 2 + 1 for a window whose
-    words also start earlier (in a smaller id, or further up in the same
-    document), start * 2 for a first occurrence.
+    wholly in its windows. ``windows`` is as in ``windows_around``.
     """
-    reach = window - anchor
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                words = Words(part["text"])
-                text, begin = words.windows(anchor)
-                long = np.diff(words.first)[text] >= window
-                text, begin = text[long], begin[long]
-                chosen = places(words, begin)
-                text, begin = text[chosen], begin[chosen]
-                yield _keyed(words.runs(begin, anchor), np.asarray(part["id"])[text], begin - words.first[text])
+                words, text, begin = anchors(part, window, anchor, places)
+                yield keyed(words.runs(begin, anchor), np.asarray(part["id"])[text], begin - words.first[text])
+
+    again = _repeated(docs.mapInArrow(hashed, KEYED)).withColumn("room", F.lit(window - anchor))
+    return windows_around(docs, again, window, anchor, name)
+
+
+def windows_around(docs: DataFrame, places: DataFrame, window: int, anchor: int, name: str) -> DataFrame:
+    """(id, windows): the windows that hold one of the anchors (id, start, room) and occur more than once.
+
+    ``room`` is how many words after the anchor its windows may reach, at most
+    ``window - anchor``. ``windows`` holds start * 2 + 1 for a window whose
+    words also start earlier (in a smaller id, or further up in the same
+    document), start * 2 for a first occurrence.
+    """
+    reach = window - anchor
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,19 +152,21 @@ def repeated_windows(
                 words = Words(part["text"])
                 lists = part["anchors"]
                 text = np.repeat(np.arange(len(part)), np.diff(np.asarray(lists.offsets)))
-                at = words.first[text] + np.asarray(lists.flatten())
+                start, room = np.divmod(np.asarray(lists.flatten()), reach + 1)
+                at = words.first[text] + start
                 # Every window that holds the anchor: extended to the left and to the right.
                 low = np.maximum(at - reach, words.first[text])
-                count = np.maximum(np.minimum(at, words.first[text + 1] - window) - low + 1, 0)
+                count = np.maximum(np.minimum(at - reach + room, words.first[text + 1] - window) - low + 1, 0)
                 near = np.zeros(len(words.start) + 1, np.int64)
                 np.add.at(near, low, np.where(count, 1, 0))
                 np.add.at(near, low + count, np.where(count, -1, 0))
                 begin = np.flatnonzero(np.cumsum(near) > 0)
                 text = np.searchsorted(words.first, begin, side="right") - 1
-                yield _keyed(words.runs(begin, window), np.asarray(part["id"])[text], begin - words.first[text])
+                yield keyed(words.runs(begin, window), np.asarray(part["id"])[text], begin - words.first[text])
 
-    listed = _repeated(docs.mapInArrow(anchors, _KEYED)).groupBy("id").agg(F.collect_list("start").alias("anchors"))
-    found = docs.join(saved(listed, f"{name}-anchors").hint("shuffle_hash"), "id").mapInArrow(windows, _KEYED)
+    packed = F.col("start") * (reach + 1) + F.col("room")
+    listed = places.groupBy("id").agg(F.collect_list(packed).alias("anchors"))
+    found = docs.join(saved(listed, f"{name}-anchors").hint("shuffle_hash"), "id").mapInArrow(windows, KEYED)
     place = F.col("start") * 2 + F.col("later").cast("long")
     return saved(_repeated(found).groupBy("id").agg(F.collect_list(place).alias("windows")), f"{name}-windows")
 

@@ -12,7 +12,8 @@ sys.path.insert(0, str(Path(__file__).parent))
 from texts import SCHEMA, corpus
 
 from hoaxtrail.llm.substring_dedup import remove_repeated_passages
-from hoaxtrail.llm.suffix_dedup import repeated_passages
+from hoaxtrail.llm.repeated_windows import in_order
+from hoaxtrail.llm.suffix_dedup import matching_suffixes, repeated_passages
 
 
 def windows(rows, size):
@@ -78,3 +79,18 @@ def test_texts_without_an_id_of_their_own(spark):
         assert sorted((r["doc_id"] or 0) for r in result) == sorted(i or 0 for i in ids)
         spans = sorted((r["start_word"], r["n_words"], r["n_repeated_earlier"] > 0) for r in repeated_passages(rows).collect())
         assert [s[:2] for s in spans] == [(0, 60), (0, 60), (0, 70), (0, 70), (30, 60)] and sum(s[2] for s in spans) == 3
+
+
+def test_neighbours_in_the_suffix_array_say_how_far_a_match_reaches(spark):
+    shared = [f"s{k}" for k in range(49)]
+    # In one text the passage breaks off a little earlier; each text is a slice of its own.
+    ends = {1: 49, 2: 49, 3: 44, 4: 0}
+    texts = {d: " ".join([*shared[:n], *(f"{'long' * 4000}{d}-{k}" for k in range(70))]) for d, n in ends.items()}
+    docs = in_order(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "suffix-test")
+    number = {r["id"]: r["doc_id"] for r in docs.collect()}
+    found = {(number[r["id"]], r["start"]): r["room"] for r in matching_suffixes(docs).collect()}
+    assert {d for d, _ in found} <= {1, 2, 3} and {d for d, _ in found} >= {1, 2}
+    for (doc, start), room in found.items():
+        # Words that differ look the same once in 64 times, so a match may look a little longer.
+        assert 0 <= ends[doc] - start - 31 <= room <= ends[doc] - start - 31 + 3
+    assert repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).count() == 0
