@@ -5,32 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoaxtrail.sources.tables import new_run_dir
+from hoaxtrail.sources.sinks import saved
 
-_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: A group is hot when it holds more than one in this many rows, so fewer groups than this can be hot.
 HOT_SHARE = 1000
 #: Tasks over which a hot group is dealt.
 HOT_PARTS = 64
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a result to the shared work folder and read it back.
-
-    Later steps don't depend on the executors that made it, and its shuffle
-    files go as soon as it is written.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    before = spark.conf.get(_CLEAN_UP, "false")
-    spark.conf.set(_CLEAN_UP, "true")
-    try:
-        df.write.option("compression", "zstd").parquet(path)
-    finally:
-        spark.conf.set(_CLEAN_UP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def numbered(rows: DataFrame, keys: list[str], name: str, number: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, never gathering a group.
 
