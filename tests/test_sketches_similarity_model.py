@@ -133,3 +133,18 @@ def test_the_model_has_the_same_features_at_every_size(spark):
         rows = spark.createDataFrame([(f"word{i} common text", str(i)) for i in range(claims)], "body string, topic string")
         model = next(s for s in topic_model(rows).stages if hasattr(s, "theta"))
         assert model.numFeatures == NUM_FEATURES and model.numClasses == claims
+
+
+def test_a_model_in_parts_predicts_as_one_and_holds_few_topics_at_once(spark, monkeypatch):
+    from hoaxtrail.operators import classify as cf
+
+    # Made-up posts; topics with different numbers of posts, so that their order and frequency count.
+    texts = [(str(100 * t + n), f"word{t} word{(t + n) % 7} common text {n % 3}", f"t{t}") for t in range(7) for n in range(2 + t)]
+    rows = spark.createDataFrame([*texts, ("1000", "word1 text", None)], "tweet_id string, body string, topic string")
+    found = []
+    for size in (64, 3):
+        monkeypatch.setattr(cf, "PART_TOPICS", size)
+        model = cf.topic_model(rows)
+        assert max(bayes.numClasses for _, bayes, _ in model.parts()) == min(size, 7)
+        found.append({r["tweet_id"]: r["predicted_topic"] for r in cf.predict_topics(model, rows).collect()})
+    assert found[0] == found[1] and len(found[0]) == rows.count() and len(set(found[0].values())) > 3
