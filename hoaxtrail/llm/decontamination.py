@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoaxtrail.llm.word_arrays import Words, slices, spans
+from hoaxtrail.llm.word_arrays import SMALL_SLICE_BYTES, Words, slices, spans
 
 MIN_MATCH = 5
 COVERAGE = 0.8
@@ -125,7 +125,7 @@ def benchmark_matches(text: Column, benchmark: DataFrame, coverage: float = COVE
         @F.arrow_udf(FOUND)
         def found(texts: pa.Array) -> pa.Array:
             offsets, ids, shares = [np.zeros(1, np.int64)], [], []
-            for part in slices(pa.record_batch([texts], ["text"])):
+            for part in slices(pa.record_batch([texts], ["text"]), size=SMALL_SLICE_BYTES):
                 t, i, c = block.find(part["text"], coverage)
                 offsets.append(offsets[-1][-1] + np.cumsum(np.bincount(t, minlength=len(part))))
                 ids.append(i)

@@ -28,7 +28,7 @@ from pyspark.sql.types import BinaryType
 
 from hoaxtrail.llm.repeated_windows import NO_ID, with_id
 from hoaxtrail.llm.steps import join_groups, saved
-from hoaxtrail.llm.word_arrays import Words, mix, slices
+from hoaxtrail.llm.word_arrays import SMALL_SLICE_BYTES, Words, mix, slices
 from hoaxtrail.operators.graph import components
 
 SHINGLE = 5
@@ -95,7 +95,7 @@ def _keys(hashes: np.ndarray, bounds: np.ndarray, chunks: int) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch], chunks: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, size=SMALL_SLICE_BYTES):
             hashes, bounds = shingle_sets(part["text"])
             size = np.diff(bounds)
             keys = _keys(hashes, bounds, chunks) if len(hashes) else np.zeros((0, chunks * VALUES), np.int64)
@@ -109,7 +109,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], chunks: int) -> Iterator[pa.Recor
 @F.arrow_udf(BinaryType())
 def content_of(texts: pa.Array) -> pa.Array:
     """The digest of a text's shingle set."""
-    parts = [_contents(*shingle_sets(p["text"])) for p in slices(pa.record_batch([texts], ["text"]))]
+    parts = [_contents(*shingle_sets(p["text"])) for p in slices(pa.record_batch([texts], ["text"]), size=SMALL_SLICE_BYTES)]
     return pa.concat_arrays([*parts, pa.array([], pa.binary())])
 
 
@@ -120,7 +120,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each text with the hub that comes before it, and list what it adds and removes."""
     hub = np.zeros(0, np.uint64)
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, size=SMALL_SLICE_BYTES):
             hashes, bounds = shingle_sets(part["text"])
             rows, member = [], part["member"].to_pylist()
             for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):

@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+#: For steps that judge each text by itself and hold many numbers for each of its words.
+SMALL_SLICE_BYTES = 1 << 18
 #: A table with the hash value of each byte, a multiplier for bytes and one for words.
 _SEED = np.random.default_rng(20240229)
 _BYTES = _SEED.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)

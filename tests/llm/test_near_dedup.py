@@ -2,6 +2,9 @@
 
 import random
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 import corpus_pipeline
 from hoaxtrail.llm import near_dedup
@@ -143,3 +146,13 @@ def test_many_copies_with_words_lost_or_changed(spark):
     rows = [(i, " ".join(t), "", 0) for i, t in enumerate(texts)]
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == groups([r[:2] for r in rows]) and len({c for _, c in got.values()}) > 5
+
+
+def test_shingles_of_many_texts_are_not_all_in_memory_at_once():
+    texts = pa.array([" ".join(f"w{k * i % 9973}" for k in range(400)) for i in range(1, 2001)])
+    near_dedup.content_of.func(texts[:1])
+    tracemalloc.start()
+    found = near_dedup.content_of.func(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(texts) and peak < 24 << 20

@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from conftest import feed_rows, post
 from hoaxtrail.operators import posts as po
 from hoaxtrail.sources import feed as fd
+from made_posts import feed_rows, post
 
 
 def one_row(spark, record):

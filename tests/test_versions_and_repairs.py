@@ -3,12 +3,12 @@
 import json
 import math
 
-from conftest import feed_rows, post
 from hoaxtrail.functions.schema import POST_COLUMNS
 from hoaxtrail.operators import posts as po
 from hoaxtrail.operators import spread as sp
 from hoaxtrail.operators import store as st
 from hoaxtrail.plans import store_jobs
+from made_posts import feed_rows, post
 
 TABLE = ", ".join(f"{c} string" for c in POST_COLUMNS)
 
