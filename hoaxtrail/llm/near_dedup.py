@@ -113,6 +113,11 @@ def content_of(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([*parts, pa.array([], pa.binary())])
 
 
+# Spark copies a deterministic function into the null filter that it derives from a join. Each task would then
+# compute every digest twice, in two Python workers at once.
+content_of = content_of.asNondeterministic()
+
+
 _COMPARED = "hub binary, doc binary, shared long, n_hub long, n_doc long, added array<long>, removed array<long>"
 
 

@@ -156,3 +156,10 @@ def test_shingles_of_many_texts_are_not_all_in_memory_at_once():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(found) == len(texts) and peak < 24 << 20
+
+
+def test_a_join_on_digests_computes_them_once(spark):
+    texts = spark.createDataFrame([("one two three four five six",)], "text string")
+    wanted = spark.createDataFrame([(bytes(16),)], "content binary")
+    joined = texts.withColumn("content", near_dedup.content_of("text")).join(wanted, "content", "left_semi")
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
