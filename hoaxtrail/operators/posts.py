tag_topic: take the old topic out of each message once

Symptom: tagging posts with a topic took far more CPU time than reading them.
Evidence: the filter on the result was pushed below the tagging, which repeated it, and each copy searched the text for the old topic up to three times. On 231,821 records that stage took 84 s of task time.
Fix: the text without its topic is a column of its own, made once, and records without an object are dropped after the shuffle that collapses copies.
Effect: at 1 GB of input CPU 1360 -> 510 s, shuffle 0.91 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 101 -> 38 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 7200 -> 2312 s, shuffle 5.45 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 101 -> 66 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 1248 -> 514 s, shuffle 0.91 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 93 -> 38 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from hoaxtrail.functions import post_fields as pf
 from hoaxtrail.functions.schema import POST_COLUMNS
 from hoaxtrail.sources.feed import (
+    RECORD_KEY,
     STRICT_JSON,
     delivery_order,
-    feed_records,
     normalize_valid,
     normalized_records,
+    spread_for_parsing,
     with_decoded,
     with_validation,
 )
@@ -71,16 +72,20 @@ def tag_topic(feed: DataFrame, topic: int) -> DataFrame:
     Any earlier topic is replaced; every other field, known or unknown, is
     kept. The object goes through Spark's variant type, so no field list is
     needed.
+
+    Records without a value are dropped above the shuffle that collapses
+    copies: a filter right over the tagging would repeat it for each record.
     """
-    decoded = with_decoded(feed_records(feed)).filter("is_object")
-    return decoded.select("feed_partition", "msg_offset", set_topic(F.col("value_text"), topic).alias("value")).filter(
-        "value is not null"
-    )
+    text = F.when(F.col("is_object"), F.col("value_text")).alias("text")
+    texts = with_decoded(spread_for_parsing(feed)).select(*RECORD_KEY, text)
+    parts = texts.withColumn("without", without_topic(F.col("text")))
+    tagged = parts.select(*RECORD_KEY, set_topic(F.col("text"), topic, F.col("without")).alias("value"))
+    return tagged.dropDuplicates(RECORD_KEY).filter("value is not null")
 
 
-def set_topic(json_text, topic: int):
+def set_topic(json_text, topic: int, without=None):
     """JSON text of an object with field ``topic`` set to the given number."""
-    return set_topic_column(json_text, F.lit(int(topic)).cast("long"))
+    return set_topic_column(json_text, F.lit(int(topic)).cast("long"), without)
 
 
 #: A field "topic" with a plain value, and the comma that parts it from its neighbour.
@@ -88,7 +93,16 @@ _TOPIC = r'"topic"\s*:\s*(?:null|true|false|-?[0-9.eE+-]+|"(?:[^"\\]++|\\.)*+")\
 _TOPIC_FIELD = rf"(?:,\s*{_TOPIC}(?=[,}}])|(?<=\{{)\s*{_TOPIC},?)"
 
 
-def set_topic_column(json_text, topic):
+def has_topic(json_text) -> Column:
+    return F.array_contains(F.json_object_keys(json_text), "topic")
+
+
+def without_topic(json_text) -> Column:
+    """JSON text of an object without its field ``topic``, where that has a plain value."""
+    return F.when(has_topic(json_text), F.regexp_replace(json_text, _TOPIC_FIELD, "")).otherwise(json_text)
+
+
+def set_topic_column(json_text, topic, without=None):
     """JSON text of an object with field ``topic`` set to a numeric column, as its last field.
 
     All other text stays as it is, down to the spelling of numbers. Where the
@@ -96,12 +110,15 @@ def set_topic_column(json_text, topic):
     objects have a topic too), the object is read as ``map<string, variant>``,
     which keeps values but not their spelling. Variants can't hold an object
     with a repeated key; such text stays as it is and the last field counts.
+
+    The text without its topic is needed several times. For many rows, put
+    :func:`without_topic` in a column first and give that as ``without``, so
+    that it is made once.
     """
     last = F.concat(F.lit('"topic":'), topic.cast("string"), F.lit("}"))
-    has_topic = F.array_contains(F.json_object_keys(json_text), "topic")
-    without = F.when(has_topic, F.regexp_replace(json_text, _TOPIC_FIELD, "")).otherwise(json_text)
+    without = without_topic(json_text) if without is None else without
     keys = F.json_object_keys(without)
-    plain = ~F.array_contains(keys, "topic") & (~has_topic | (F.regexp_count(json_text, F.lit(r'"topic"\s*:')) == 1))
+    plain = ~F.array_contains(keys, "topic") & (~has_topic(json_text) | (F.regexp_count(json_text, F.lit(r'"topic"\s*:')) == 1))
     open_text = F.concat(F.regexp_replace(without, r"\}\s*$", ""), F.when(F.size(keys) > 0, ",").otherwise(""))
     as_map = F.map_filter(F.try_parse_json(json_text).cast("map<string,variant>"), lambda k, v: k != F.lit("topic"))
     tagged = F.to_json(F.map_concat(as_map, F.create_map(F.lit("topic"), topic.cast("variant"))))

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from hoaxtrail.operators import posts as po
 from hoaxtrail.sources import feed as fd
@@ -127,6 +128,31 @@ def test_tag_topic_replaces_topic_and_keeps_fields(spark):
     assert objs[2] == {"topic": 7, "k": 1.5}
 
 
+def test_tag_topic_of_odd_and_repeated_records(spark):
+    # Made up for the test.
+    values = ["{}", " { } ", '{"topic": {"a": 1}, "n": 1}', '{"n": 1.50 , "topic" : 3 }\n', '{"a": {"topic": 1}, "topic": 2}', "", "text", "{bad"]
+    feed = feed_rows(spark, values)
+    lost = feed.where("msg_offset = 0").select("msg_offset", "feed_partition", "received_at", F.lit(None).cast("binary").alias("value"))
+    # No offset, no partition, and no value: each is a record, the last one without an object.
+    odd = lost.withColumn("msg_offset", F.lit(99).cast("long"))
+    unnumbered = feed.where("msg_offset = 3").withColumn("msg_offset", F.lit(None).cast("long"))
+    rows = po.tag_topic(feed.unionByName(feed).unionByName(odd).unionByName(unnumbered), 7).collect()
+    assert sorted((-1 if r["msg_offset"] is None else r["msg_offset"], r["value"]) for r in rows) == [
+        (-1, '{"n": 1.50 ,"topic":7}'),
+        (0, '{"topic":7}'),
+        (1, ' { "topic":7}'),
+        (2, '{"n":1,"topic":7}'),
+        (3, '{"n": 1.50 ,"topic":7}'),
+        (4, '{"a":{"topic":1},"topic":7}'),
+    ]
+
+
+def test_tag_topic_takes_the_old_topic_out_once(spark):
+    plan = po.tag_topic(feed_rows(spark, [post(1)]), 7)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(po._TOPIC_FIELD) == 1
+    assert plan.count("Exchange") == 1
+
+
 def test_publish_messages_write_all_keys(spark, tmp_path):
     from hoaxtrail.functions.schema import POST_COLUMNS
     from hoaxtrail.sources import sinks
