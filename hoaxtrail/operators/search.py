spread_by_rating: look for a claim's second rarest word before comparing all words

Symptom: counting how far claims spread took much CPU time in the step that matches posts with claims.
Evidence: 7.5 million pairs of a post and a claim share the claim's rarest word on 231,821 records, and all words of each pair were compared; only 2.0 million also share the next word. The step took 16 s of task time.
Fix: matching first asks whether the post has the claim's second rarest word, and compares all words only then. Every job that matches claims gains from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1490 -> 848 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 82 -> 28 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 10903 -> 5537 s, shuffle 29.11 -> 29.17 GB, spill 7.66 -> 7.48 GB, read 3.98 -> 3.98 GB, longest task 287 -> 103 s, peak JVM execution memory of a task 1476 -> 1577 MB; with hot keys, at 1 GB of input CPU 1396 -> 856 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 82 -> 31 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -133,8 +133,11 @@ def match_claims(
     rarest_first = F.array_sort(F.collect_set(F.struct("n_posts", word))).alias("words")
     anchored = counted.groupBy(*claim_key, "claim_words").agg(rarest_first).where(F.col("words")[0]["n_posts"] > 0)
     anchored = anchored.select(*claim_key, F.col(f"words.{word}").alias("claim_words"), F.array(F.col("words")[0][word]).alias("anchors"))
+    # Most posts with a claim's rarest word lack the next one, which is told much faster than comparing all words.
+    next_word = F.array_contains("post_words", F.get("claim_words", F.lit(1)))
     return (
         sharing_posts(posts if few else numbered_posts(posts, words), anchored, few)
+        .filter((F.size("claim_words") == 1) | next_word)
         .filter(F.size(F.array_except("claim_words", "post_words")) == 0)
         .select(*claim_key, "tweet_id", *post_columns)
     )
