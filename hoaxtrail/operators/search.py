@@ -90,13 +90,17 @@ def numbered_posts(posts: DataFrame, words: DataFrame) -> DataFrame:
     return each.join(words.select("word", "number"), "word").groupBy(*kept).agg(F.collect_list("number").alias("post_words"))
 
 
-def sharing_posts(posts: DataFrame, claims: DataFrame, few: bool = False) -> DataFrame:
+def sharing_posts(posts: DataFrame, claims: DataFrame, few: bool = False, any_claim: Column | None = None) -> DataFrame:
     """Pairs of a claim and a post that has one of the claim's ``anchors``, each pair once, with the post's words.
 
     A pair can be judged where it is found, so pairs are never shuffled: there
     may be far more of them than posts and claims. A ``few`` claims are sent to
     the posts. Otherwise a post is shuffled, with all of its words, once for each
     of them that is an anchor of any claim.
+
+    With a condition ``any_claim`` on a pair, only the posts that have a claim
+    meeting it are returned, once for each anchor at most. The search for each
+    ends with the first such claim.
     """
     anchored = claims.withColumn("anchor", F.explode("anchors"))
     held = posts.withColumn("anchor", F.explode("post_words"))
@@ -107,6 +111,9 @@ def sharing_posts(posts: DataFrame, claims: DataFrame, few: bool = False) -> Dat
         # Words that only share an anchor's hash value find no claim in the join.
         keys = F.broadcast(anchored.select(key_hash).distinct())
         held = held.select("*", key_hash).join(keys, "key_hash", "left_semi").drop("key_hash")
+    if any_claim is not None:
+        anchored = anchored.withColumnRenamed("anchor", "claim_anchor")
+        return held.join(anchored, (F.col("anchor") == F.col("claim_anchor")) & any_claim, "left_semi").drop("anchor")
     # A post with several anchors of a claim is found by each; the first counts.
     first = F.get(F.array_intersect("anchors", "post_words"), F.lit(0)) == F.col("anchor")
     return held.join(anchored, "anchor").where((F.size("anchors") == 1) | first).drop("anchor", "anchors")
@@ -122,8 +129,10 @@ def match_claims(
     ``post_columns`` to return. Posts are found by each claim's rarest word, so
     a word that half of all posts have is a join key only for claims of such
     words alone.
+
+    With an empty ``claim_key``, each post that matches any claim has one row.
     """
-    claim_key = claim_key or ["page_id", "rank"]
+    claim_key = ["page_id", "rank"] if claim_key is None else claim_key
     known = claim_words(claims, claim_key)
     posts = word_lists(posts, text_col, post_columns)
     words = numbered_words(posts, known)
@@ -135,12 +144,11 @@ def match_claims(
     anchored = anchored.select(*claim_key, F.col(f"words.{word}").alias("claim_words"), F.array(F.col("words")[0][word]).alias("anchors"))
     # Most posts with a claim's rarest word lack the next one, which is told much faster than comparing all words.
     next_word = F.array_contains("post_words", F.get("claim_words", F.lit(1)))
-    return (
-        sharing_posts(posts if few else numbered_posts(posts, words), anchored, few)
-        .filter((F.size("claim_words") == 1) | next_word)
-        .filter(F.size(F.array_except("claim_words", "post_words")) == 0)
-        .select(*claim_key, "tweet_id", *post_columns)
-    )
+    matching = ((F.size("claim_words") == 1) | next_word) & (F.size(F.array_except("claim_words", "post_words")) == 0)
+    posts = posts if few else numbered_posts(posts, words)
+    if not claim_key:
+        return sharing_posts(posts, anchored, few, any_claim=matching).select("tweet_id", *post_columns).distinct()
+    return sharing_posts(posts, anchored, few).filter(matching).select(*claim_key, "tweet_id", *post_columns)
 
 
 def paraphrase_matches(posts: DataFrame, claims: DataFrame, least_score: float = 0.7, claim_key: list[str] | None = None) -> DataFrame:

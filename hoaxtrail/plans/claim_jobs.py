unmatched_posts: stop at a post's first matching claim

Symptom: the cost of finding posts that match no claim grew faster than the posts, since claims grow with them.
Evidence: the join made a row for each match, 21,828 on 23,196 records and 1,028,803 on 231,821, though one match settles a post.
Fix: matching can now ask for posts that match any claim, with a semi join that ends at the first one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1003 -> 554 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 48 -> 18 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 7428 -> 2059 s, shuffle 15.66 -> 2.87 GB, spill 1.42 -> 0.73 GB, read 3.95 -> 3.95 GB, longest task 166 -> 38 s, peak JVM execution memory of a task 1107 -> 381 MB; with hot keys, at 1 GB of input CPU 1150 -> 694 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 52 -> 25 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -86,8 +86,8 @@ def unmatched_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collected posts that match no extracted claim, with their topic."""
     # Read twice below (matching and the anti-join): written once.
     posts = posts_by_tweet(spark, tables_dir).select("tweet_id", "topic", "body").checkpoint()
-    # Distinct before the join: a post may match very many claims.
-    matched = se.match_claims(posts, extract_claims(spark, tables_dir)).select("tweet_id").distinct()
+    # A post may match very many claims: one is enough.
+    matched = se.match_claims(posts, extract_claims(spark, tables_dir), claim_key=[])
     return posts.join(matched, "tweet_id", "left_anti").select("tweet_id", "topic")
 
 

@@ -95,6 +95,13 @@ def test_match_claims_by_brute_force(spark, sf001):
     assert lonely == {(c["page_id"], c["rank"]) for c in claims} - {(p, k) for p, k, _ in want}
 
 
+def test_unmatched_posts_are_those_without_a_match(spark, sf001):
+    matched = {r["tweet_id"] for r in claim_jobs.match_claims(spark, sf001).collect()}
+    want = {(p["tweet_id"], p["topic"]) for p in search_jobs.posts_by_tweet(spark, sf001).collect() if p["tweet_id"] not in matched}
+    got = [tuple(r) for r in claim_jobs.unmatched_posts(spark, sf001).collect()]
+    assert set(got) == want and len(got) == len(want) > 0 and matched
+
+
 def test_claims_are_top_five_pairs(spark, sf001):
     pages = {r["page_id"]: r["html"] for r in read_table(spark, sf001, "factcheck_pages").collect()}
     want = set()
